@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefold import schemas
-from storefold.functions.joins import bounded_broadcast
 from storefold.functions.money import exact_sum
 from storefold.functions.time import as_date, day_key, utc_day
 from storefold.operators.latest import desc_order, latest_per_key
@@ -29,8 +28,14 @@ def rate_per_currency_day(stg_rates: DataFrame) -> DataFrame:
 
 
 def _priced(orders: DataFrame, stg_rates: DataFrame, day_col: str) -> DataFrame:
-    """Left-join each order to the rate of its exact currency and day."""
-    lookup = bounded_broadcast(rate_per_currency_day(stg_rates))
+    """Left-join each order to the rate of its exact currency and day.
+
+    The lookup holds one row per currency and day, so its size is bounded by
+    the calendar, not by order volume. No broadcast is forced: the planner
+    broadcasts it when its measured size is under the broadcast threshold and
+    falls back to a shuffled join otherwise.
+    """
+    lookup = rate_per_currency_day(stg_rates)
     return orders.join(
         lookup,
         (orders["currency_code"] == lookup["currency_code"])
@@ -196,7 +201,6 @@ def customers_with_region(stg_customers: DataFrame, countries: DataFrame) -> Dat
     The lookup is a fixed-size reference table; customers are never dropped
     or repeated because country codes are unique in it.
     """
-    lookup = bounded_broadcast(countries.select(
-        F.col("country_code").alias("country"), "country_name", "region"))
+    lookup = countries.select(F.col("country_code").alias("country"), "country_name", "region")
     return stg_customers.select("customer_id", "country").join(lookup, "country", "left").select(
         "customer_id", "country", "country_name", "region")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefold.operators import analytics, contracts, marts
+from storefold.operators import analytics, contracts, datatests, marts, quality
 from storefold.plans.warehouse import SNAPSHOT_NOW, Warehouse
 from storefold.sources import catalog_csv
 from storefold.sources.tables import cdc_feed_scan as read_feed
@@ -256,3 +256,55 @@ def lineage_stamp(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_keys_from_orders(spark: SparkSession, folder: str) -> DataFrame:
     return contracts.customer_keys_from_orders(_w(spark, folder).order_changes)
+
+
+# -- quality gates and data tests ----------------------------------------------
+def gate_orders_not_empty(spark: SparkSession, folder: str) -> DataFrame:
+    w = _w(spark, folder)
+    return quality.gate_orders_not_empty(w.stg_orders, w.as_of)
+
+
+def gate_null_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
+    w = _w(spark, folder)
+    return quality.gate_null_customer_rate(w.stg_orders, w.as_of)
+
+
+def gate_revenue_sanity(spark: SparkSession, folder: str) -> DataFrame:
+    w = _w(spark, folder)
+    return quality.gate_revenue_sanity(w.stg_orders, w.as_of)
+
+
+def gate_duplicate_order_ids(spark: SparkSession, folder: str) -> DataFrame:
+    w = _w(spark, folder)
+    return quality.gate_duplicate_order_ids(w.stg_orders, w.as_of)
+
+
+def gate_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Report of all four gates; jobs call ``quality.run_gates`` to stop on failure."""
+    w = _w(spark, folder)
+    return quality.gate_report(w.stg_orders, w.as_of)
+
+
+def test_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return datatests.test_not_null(_w(spark, folder).models())
+
+
+def test_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return datatests.test_unique(_w(spark, folder).models())
+
+
+def test_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    return datatests.test_relationships(_w(spark, folder).models())
+
+
+def test_expression_is_true(spark: SparkSession, folder: str) -> DataFrame:
+    return datatests.test_expression_is_true(_w(spark, folder).models())
+
+
+def test_orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    w = _w(spark, folder)
+    return datatests.test_orphan_orders(w.fact_orders, w.dim_customers)
+
+
+def test_suite(spark: SparkSession, folder: str) -> DataFrame:
+    return datatests.test_suite(_w(spark, folder).models())

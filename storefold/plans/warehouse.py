@@ -120,3 +120,9 @@ class Warehouse:
     @cached_property
     def dim_date(self) -> DataFrame:
         return marts.dim_date(self.spark)
+
+    def models(self) -> dict[str, DataFrame]:
+        """The models the data tests run over."""
+        return {name: getattr(self, name) for name in [
+            "stg_orders", "stg_customers", "stg_exchange_rates", "stg_products", "fact_orders",
+            "dim_customers", "dim_products", "dim_date", "dim_currency", "dim_store"]}
