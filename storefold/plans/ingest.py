@@ -130,19 +130,29 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
+def parsed_path(root: str, load_day, run_id: str) -> str:
+    return f"{root.rstrip('/')}/landed/supplier_catalog/dt={load_day}/{run_id}"
+
+
 def catalog_ingest_run(catalog_files: DataFrame, manifest: DataFrame, root: str, run_id: str,
-                       load_day, now, dry_run: bool = False) -> SourceCounts:
+                       load_day, now, dry_run: bool = False,
+                       keep_parsed: bool = False) -> SourceCounts:
     """New catalog files only: parse by header, check, land, then record them as processed.
 
     The manifest is appended only after both writes succeeded, so a crash
-    leaves the files unrecorded and the next run reads them again.
+    leaves the files unrecorded and the next run reads them again. With
+    ``keep_parsed`` the parsed text rows (with landing time) are also kept
+    under ``landed/supplier_catalog`` for audit and replay.
     """
     spark = catalog_files.sparkSession
     landings = catalog_csv.unseen_landings(catalog_files, manifest).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = catalog_csv.parse_catalog_files(landings).select(
-            *catalog_csv.EXPECTED_COLUMNS, "source_file")
+        parsed = catalog_csv.parse_catalog_files(landings)
+        if keep_parsed and not dry_run:
+            parsed.drop("line_number").write.mode("overwrite").parquet(
+                parsed_path(root, load_day, run_id))
+        rows = parsed.select(*catalog_csv.EXPECTED_COLUMNS, "source_file")
         counts = land_batch(rows, contracts.supplier_catalog_contract(), "supplier_catalog", root,
                             run_id, load_day, now, output_columns=CATALOG_OUTPUT,
                             dry_run=dry_run)
