@@ -204,8 +204,7 @@ def catalog_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_csv.csv_header_check(
-        catalog_csv.latest_landings(_w(spark, folder).catalog_files))
+    return catalog_csv.csv_header_check(_w(spark, folder).catalog_files)
 
 
 def incremental_file_ingest(spark: SparkSession, folder: str) -> DataFrame:

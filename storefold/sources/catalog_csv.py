@@ -108,10 +108,13 @@ def catalog_csv_scan(catalog_files: DataFrame) -> DataFrame:
     return parsed.select(*EXPECTED_COLUMNS, "source_file")
 
 
-def csv_header_check(landings: DataFrame) -> DataFrame:
-    """Files with data rows whose header lacks expected columns, with the missing names."""
+def csv_header_check(catalog_files: DataFrame) -> DataFrame:
+    """Files with data rows whose header lacks expected columns, with the missing names.
+
+    Looks at the same files as ``catalog_csv_scan`` (latest landing per name).
+    """
     expected = F.array(*[F.lit(c) for c in EXPECTED_COLUMNS])
-    heads = catalog_headers(landings).where(F.col("data_rows") > 0)
+    heads = catalog_headers(latest_landings(catalog_files)).where(F.col("data_rows") > 0)
     missing = F.array_sort(F.array_except(expected, F.col("header")))
     return (heads.select("source_file", missing.alias("missing_columns"))
             .where(F.size("missing_columns") > 0))
