@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefold.functions.money import (MONEY, finish, money_avg, money_sum, partial_nan,
+from storefold.functions.money import (finish, money_avg, money_sum, partial_nan,
                                        partial_sum, rev)
 
 UNCATEGORIZED = "Uncategorized"
@@ -178,13 +178,20 @@ def customer_list(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def dedup_proof(raw_orders: DataFrame, staged: DataFrame, fact: DataFrame) -> DataFrame:
-    """Rows at the raw, staged and fact layers and the order ids repeated in the fact."""
-    raw = raw_orders.agg(F.count(F.lit(1)).alias("raw_rows"))
-    stg = staged.agg(F.count(F.lit(1)).alias("staged_rows"))
-    mart = fact.agg(F.count(F.lit(1)).alias("mart_rows"))
-    dupes = (fact.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
-             .where(F.col("n") > 1).agg(F.count(F.lit(1)).alias("duplicate_count")))
-    return raw.crossJoin(stg).crossJoin(mart).crossJoin(dupes)
+    """Rows at the raw, staged and fact layers and the order ids repeated in the fact.
+
+    Four one-row counts are stacked and folded into one row by a single
+    aggregate (no join between them).
+    """
+    def count_as(df: DataFrame, name: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("k"), "n")
+
+    dupes = fact.groupBy("order_id").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
+    stacked = (count_as(raw_orders, "raw_rows").unionByName(count_as(staged, "staged_rows"))
+               .unionByName(count_as(fact, "mart_rows"))
+               .unionByName(count_as(dupes, "duplicate_count")))
+    names = ["raw_rows", "staged_rows", "mart_rows", "duplicate_count"]
+    return stacked.agg(*[F.max(F.when(F.col("k") == n, F.col("n"))).alias(n) for n in names])
 
 
 def layer_row_counts(layers: list[tuple[str, str, DataFrame]]) -> DataFrame:
