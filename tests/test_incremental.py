@@ -1,5 +1,8 @@
 """Incremental fact maintenance: the change-data merge must equal a full rebuild."""
 
+import contextlib
+import io
+
 from storefold.plans import build, queries
 
 
@@ -18,8 +21,10 @@ def test_partitioned_write_round_trip(spark, sf0001):
     back = build.fact_partitioned_write(spark, sf0001)
     _same(back, queries.fact_orders(spark, sf0001))
     day = back.select("order_date").first()["order_date"]
-    plan = back.where(back.order_date == day)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(order_date" in plan
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        back.where(back.order_date == day).explain()
+    assert "PartitionFilters: [isnotnull(order_date" in buffer.getvalue()
 
 
 def test_order_date_mode_keeps_existing_rows(spark, sf0001):
