@@ -17,6 +17,8 @@ from storefold.llm.common import numbered, saved, table
 
 SHARDS = 8
 ROUNDS = 4
+# A shard may outgrow the mean by this share between rounds; the last step evens it out.
+SLACK = 0.1
 
 
 def _draw(*cols) -> Column:
@@ -34,7 +36,7 @@ def _move_towards_neighbours(placed: DataFrame, shards: int, turn: int) -> DataF
         "wish", F.coalesce("wish", "shard")), "wishes")
     # At most shards x shards rows.
     flows = asked.groupBy("shard", "wish").agg(F.sum("size").alias("size")).collect()
-    room = sum(f["size"] for f in flows) / shards
+    room = sum(f["size"] for f in flows) / shards * (1 + SLACK)
     now, out, into = ([0] * shards for _ in range(3))
     for f in flows:
         now[f["shard"]] += f["size"]
