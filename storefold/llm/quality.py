@@ -202,6 +202,12 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                               "text-figures"))
 
 
+def good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that are judged bad, in all their columns."""
+    whole = docs.select(F.struct(*docs.columns).alias("whole"), F.col(text_col).alias("text"))
+    return with_verdict(saved(document_figures(whole), "judged")).where("kept").select("whole.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality figures and verdict of every document."""
     return judge_documents(table(spark, folder, "documents")).select(

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefold.llm.common import map_texts, saved, table
+from storefold.llm.common import free_name, map_texts, saved, table
 from storefold.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -217,6 +217,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         id_col, "print", "component")
 
 
+def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: that with the smallest id.
+
+    A row without id goes by a hash of its text. All columns stay as they are.
+    """
+    key = free_name(docs, "group_key")
+    keyed = docs.withColumn(key, F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)))
+    groups = near_duplicates(keyed, key, text_col, shingle_words, max_bits)
+    first = groups.where(F.col(key) == F.col("component")).select(key).distinct()
+    return keyed.join(first, key, "left_semi").dropDuplicates([key]).drop(key)
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(table(spark, folder, "documents")).select(
