@@ -87,12 +87,12 @@ class Shapes(NamedTuple):
         return cls({h: sorted(p, reverse=True) for h, p in hosts.items()})
 
     def keys(self, host: str, path: str) -> list[str]:
-        """Keys of the rules that could fit a url, the longest first."""
+        """Keys of the rules that could fit a url: the longest first, then the longest host."""
         found = []
         for n, paths in self.hosts.items():
             if n == len(host) or n < len(host) and host[-n - 1] == ".":
-                found += [host[-n:] + path[:m] for m in paths if m <= len(path)]
-        return sorted(found, key=len, reverse=True)
+                found += [(n + m, n, host[-n:] + path[:m]) for m in paths if m <= len(path)]
+        return [key for _, _, key in sorted(found, reverse=True)]
 
 
 def with_host_and_path(pages: DataFrame, url_col: str = "url") -> DataFrame:
@@ -138,7 +138,7 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """(id, host, path, rule, verdict) for every row.
 
     A rule fits its host and all subdomains if the path begins with the rule's; the
-    longest rule wins. Without a fitting rule, ``rule`` is null and the verdict is
+    longest rule wins, and of equally long ones that with the longer host. Without a fitting rule, ``rule`` is null and the verdict is
     ``otherwise``; so it is for null urls. Repeated rows are each judged.
     """
     urls = with_host_and_path(pages.select(id_col, url_col), url_col).select(id_col, "host", "path")
