@@ -54,7 +54,8 @@ def money_sum(col: Column | str, default_zero: bool = False) -> Column:
 def money_avg(col: Column | str) -> Column:
     """Mean of the non-null values, exact to 6 decimals, rounded half up to 2."""
     c = _c(col)
-    mean = partial_sum(c) / F.count(c)
+    # Narrow enough types for a quotient with 18 decimals, so that it is rounded once.
+    mean = partial_sum(c).cast("decimal(26,6)") / F.count(c).cast("decimal(12,0)")
     return F.when(partial_nan(c), F.lit(NAN)).otherwise(F.round(mean, 2).cast("double"))
 
 

@@ -9,7 +9,7 @@ when one customer, store or product holds a large share of all orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefold.functions.money import (finish, money_avg, money_sum, partial_nan,
@@ -33,18 +33,26 @@ def freshness(fact: DataFrame) -> DataFrame:
     )
 
 
-def revenue_kpis(fact: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+# A sketch of 2^14 registers; it counts up to a few hundred values exactly.
+SKETCH_BITS = 14
+
+
+def approx_distinct(col: str) -> Column:
+    """About how many distinct non-null values there are; sketches merge map-side."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_BITS)),
+                      F.lit(0)).cast("bigint")
+
+
+def revenue_kpis(fact: DataFrame, approximate: bool = False) -> DataFrame:
     """Headline figures: orders, customers, revenue, average order value, currencies, stores.
 
-    With ``approximate`` the three distinct counts use HyperLogLog++ sketches
-    (``approx_count_distinct``), which merge map-side and never shuffle the
-    distinct values themselves.
+    With ``approximate`` the three distinct counts use sketches, so the distinct
+    values themselves are never shuffled.
     """
     f = _with_rev(fact)
 
     def distinct(col: str):
-        return (F.approx_count_distinct(col, rsd) if approximate
-                else F.count_distinct(col)).cast("bigint")
+        return approx_distinct(col) if approximate else F.count_distinct(col).cast("bigint")
 
     return f.agg(
         F.count(F.lit(1)).alias("total_orders"),
@@ -239,13 +247,12 @@ def stale_rate_orders(fact: DataFrame) -> DataFrame:
             .orderBy(F.col("currency_code").asc_nulls_last(), "month"))
 
 
-def store_customers_approx(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+def store_customers_approx(fact: DataFrame) -> DataFrame:
     """Per store and month: exact revenue and orders, approximate distinct customers."""
     return (_with_rev(fact).groupBy("store_key", _month("order_date"))
             .agg(money_sum("__rev").alias("revenue"),
                  F.count(F.lit(1)).alias("orders"),
-                 F.approx_count_distinct("customer_id", rsd).cast("bigint")
-                 .alias("customers_estimate"))
+                 approx_distinct("customer_id").alias("customers_estimate"))
             .orderBy(F.col("store_key").asc_nulls_last(), "month"))
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefold.functions.time import as_instant, instant_lit
+from storefold.functions.time import JSON_TIMESTAMP, as_instant, instant_lit
 
 # Exactly three (currency) or two (country) capital letters, nothing around them.
 # \z anchors at the very end, so a trailing newline fails.
@@ -176,11 +176,15 @@ def error_details(contract: Contract) -> Column:
     ]))
 
 
-def check(df: DataFrame, contract: Contract) -> DataFrame:
-    """Every input row, defaults applied, plus ``error_fields``."""
+def with_defaults(df: DataFrame, contract: Contract) -> DataFrame:
     for name, default in contract.defaults.items():
         df = df.withColumn(name, default())
-    return df.withColumn("error_fields", error_fields(contract))
+    return df
+
+
+def check(df: DataFrame, contract: Contract) -> DataFrame:
+    """Every input row, defaults applied, plus ``error_fields``."""
+    return with_defaults(df, contract).withColumn("error_fields", error_fields(contract))
 
 
 def quarantine_envelope(rejected: DataFrame, contract: Contract, run_id: str,
@@ -190,7 +194,8 @@ def quarantine_envelope(rejected: DataFrame, contract: Contract, run_id: str,
     cols = list(record_columns or [c for c in rejected.columns if c != "error_fields"])
     stamp = as_instant(quarantined_at).isoformat()
     return rejected.select(
-        F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("raw_record"),
+        F.to_json(F.struct(*cols), {"ignoreNullFields": "false",
+                                 "timestampFormat": JSON_TIMESTAMP}).alias("raw_record"),
         error_details(contract).alias("errors"),
         F.lit(contract.name).alias("contract"),
         F.lit(run_id).alias("pipeline_run_id"),
@@ -205,8 +210,7 @@ def validate_split(df: DataFrame, contract: Contract, run_id: str,
 
     Valid rows keep the contract's fields (typed and defaulted), the
     ``passthrough`` columns, and ``pipeline_run_id`` = ``run_id``. Rejected
-    rows become quarantine envelopes. Callers that write both sides should
-    persist ``df`` first so the input is read once.
+    rows become quarantine envelopes.
     """
     record_columns = [c for c in df.columns]
     checked = check(df, contract)

@@ -83,9 +83,9 @@ def test_relationships(models: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for col, parent, parent_col in RELATIONSHIPS:
         keys = models[parent].select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull())
-        orphans = (fact.select(col).where(F.col(col).isNotNull())
+        orphans = (fact.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
                    .join(keys.distinct(), col, "left_anti")
-                   .agg(F.count(F.lit(1)).alias("orphan_rows")))
+                   .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows")))
         parts.append(orphans.select(F.lit(col).alias("column_name"),
                                     F.lit(parent).alias("parent"), "orphan_rows"))
     return _union(parts)
@@ -111,9 +111,12 @@ def test_expression_is_true(models: Mapping[str, DataFrame]) -> DataFrame:
 def test_orphan_orders(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Fact rows whose customer has no dimension row; null customers included."""
     keys = dim_customers.select("customer_id").where(F.col("customer_id").isNotNull())
-    matched = fact.select("order_id", "customer_id").join(keys.distinct(), "customer_id",
-                                                          "left_anti")
-    return matched.select("order_id", "customer_id")
+    rows = fact.select("order_id", "customer_id")
+    # Few customers are missing, so the orders themselves meet only a short list.
+    missing = (rows.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+               .join(keys.distinct(), "customer_id", "left_anti"))
+    return (rows.join(missing, "customer_id", "left_semi").select("order_id", "customer_id")
+            .unionByName(rows.where(F.col("customer_id").isNull())))
 
 
 def negative_revenue(fact: DataFrame) -> DataFrame:

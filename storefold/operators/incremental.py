@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefold import schemas
-from storefold.functions.joins import bounded_broadcast
 from storefold.functions.text import clean_code
 from storefold.functions.time import as_date, utc_day
 from storefold.operators import marts, staging
@@ -74,11 +73,9 @@ def affected_orders(all_changes: DataFrame, new_changes: DataFrame, old_rates: D
 
 def recompute_fact_rows(all_changes: DataFrame, new_rates: DataFrame, ids: DataFrame,
                         as_of: dt.date | str) -> DataFrame:
-    """Full-rebuild fact rows, but only for the given order ids."""
-    subset = all_changes.join(bounded_broadcast(ids), FACT_KEY, "left_semi")
-    enriched = marts.orders_enriched(staging.stg_orders(subset, as_of),
-                                     staging.stg_exchange_rates(new_rates))
-    return marts.fact_orders(enriched)
+    """Full-rebuild fact rows, but only for the given order ids; ``new_rates`` are staged."""
+    subset = all_changes.join(ids, FACT_KEY, "left_semi")
+    return marts.fact_orders(marts.orders_enriched(staging.stg_orders(subset, as_of), new_rates))
 
 
 def cdc_merge(existing: DataFrame, all_changes: DataFrame, new_changes: DataFrame,
@@ -90,16 +87,19 @@ def cdc_merge(existing: DataFrame, all_changes: DataFrame, new_changes: DataFram
 
 
 # -- the partitioned fact table ---------------------------------------------------------
-def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_fact(fact: DataFrame, path: str, only_days_present: bool = False) -> None:
     """Write the fact partitioned by order day, rows sorted by store then product.
 
     Range partitioning on (day, store, product) spreads a heavy day over many
     tasks instead of sending a whole day to one, and sorts each file so that
-    store and product filters skip row groups by their statistics.
+    store and product filters skip row groups by their statistics. With
+    ``only_days_present``, days without rows in ``fact`` stay as they are.
     """
     (fact.repartitionByRange(DAY, "store_key", "product_id")
      .sortWithinPartitions(DAY, "store_key", "product_id")
-     .write.mode(mode).partitionBy(DAY).parquet(path))
+     .write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic" if only_days_present else "static")
+     .partitionBy(DAY).parquet(path))
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -127,27 +127,22 @@ def apply_cdc_merge(spark: SparkSession, table_path: str, staging_path: str,
     without rows are removed.
     """
     existing = read_fact(spark, table_path)
-    ids = affected_orders(all_changes, new_changes, old_rates, new_rates, old_as_of,
-                          new_as_of).persist()
-    fresh = recompute_fact_rows(all_changes, new_rates, ids, new_as_of)
+    work = staging_path.rstrip("/")
+    affected_orders(all_changes, new_changes, old_rates, new_rates, old_as_of,
+                    new_as_of).write.parquet(f"{work}/ids")
+    ids = spark.read.parquet(f"{work}/ids")
+    recompute_fact_rows(all_changes, new_rates, ids, new_as_of).write.parquet(f"{work}/fresh")
+    fresh = spark.read.parquet(f"{work}/fresh")
     old_days = existing.join(ids, FACT_KEY, "left_semi").select(DAY)
-    days = old_days.unionByName(fresh.select(DAY)).distinct()
-    day_list = [r[DAY] for r in days.collect()]
+    day_list = [r[DAY] for r in old_days.unionByName(fresh.select(DAY)).distinct().collect()]
     in_days = existing.where(F.col(DAY).isin(day_list)) if day_list else existing.limit(0)
-    content = in_days.join(ids, FACT_KEY, "left_anti").unionByName(fresh)
-    write_fact(content, staging_path)
-    staged = read_fact(spark, staging_path)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_fact(staged, table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    in_days.join(ids, FACT_KEY, "left_anti").unionByName(fresh).write.parquet(f"{work}/content")
+    staged = spark.read.parquet(f"{work}/content")
+    write_fact(staged, table_path, only_days_present=True)
     still = {r[DAY] for r in staged.select(DAY).distinct().collect()}
     for day in day_list:
         if day not in still:
             _remove_partition(spark, table_path, day)
-    ids.unpersist()
     return day_list
 
 

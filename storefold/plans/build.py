@@ -4,6 +4,7 @@ the dashboard snapshot."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from storefold.plans.lake import LOAD_DAY, _inputs, _lake, reload_raw_tables
 from storefold.plans.warehouse import Warehouse
 from storefold.session import fresh_folder
 
+log = logging.getLogger(__name__)
+
 CUT = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 CUT_AS_OF = dt.date(2026, 5, 31)
 
@@ -46,7 +49,8 @@ def fact_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
                                 staging.stg_exchange_rates(w.fx_rates), CUT_AS_OF, w.as_of)
     mark = w.order_changes.agg(F.max("updated_at").alias("last_loaded_at")).select(
         F.lit("fact_orders").alias("table_name"), "last_loaded_at")
-    mark.write.mode("overwrite").parquet(f"{root}/control/etl_watermarks")
+    incremental.upsert_watermarks(w.table("load_marks"), mark).write.mode("overwrite").parquet(
+        f"{root}/control/etl_watermarks")
     return incremental.read_fact(spark, table)
 
 
@@ -103,10 +107,18 @@ def build_marts(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_of
                 threshold: float = quality.NULL_CUSTOMER_THRESHOLD):
     """Staging from raw tables, gates, then marts and the fact, then the data tests.
 
-    Raises ``QualityGateError`` before writing any mart if a critical gate fails.
+    Raises ``CriticalGatesFailed`` before writing any mart if a critical gate fails.
     Returns (gate results, test report rows).
     """
     stg_orders = staging.stg_orders(raw["raw_orders"], as_of).persist()
+    try:
+        return _build_marts(spark, stg_orders, raw, root, as_of, threshold)
+    finally:
+        stg_orders.unpersist()
+
+
+def _build_marts(spark: SparkSession, stg_orders: DataFrame, raw: dict[str, DataFrame], root: str,
+                 as_of, threshold: float):
     stg_rates = staging.stg_exchange_rates(raw["raw_exchange_rates"])
     stg_customers = staging.stg_customers(raw["raw_customers"])
     gates = quality.run_gates(stg_orders, as_of, threshold)
@@ -131,7 +143,6 @@ def build_marts(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_of
               "stg_products": staging.stg_products(raw["raw_orders"],
                                                    raw["raw_supplier_catalog"])}
     report = datatests.test_suite(models).collect()
-    stg_orders.unpersist()
     return gates, report, written
 
 
@@ -165,15 +176,13 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
         reload_raw_tables(spark, root)
         try:
             gates, _, _ = build_marts(spark, _raw_tables(spark, root), root, w.as_of)
-        except quality.QualityGateError as err:
-            status = "FAILED"
-            gates = quality.run_gates(
-                staging.stg_orders(_raw_tables(spark, root)["raw_orders"], w.as_of),
-                w.as_of, raise_on_critical=False)
-            del err
+        except quality.CriticalGatesFailed as stop:
+            log.error("%s", stop)
+            status, gates = "FAILED", stop.results
         passed = sum(g.status == "PASSED" for g in gates)
         failed = sum(g.status == "FAILED" for g in gates)
     except Exception:
+        log.exception("The daily run %s failed", run_id)
         status = "FAILED"
     ended = dt.datetime.now(dt.timezone.utc)
     row = ingest.audit_row(spark, run_id, status, counts, started, ended,

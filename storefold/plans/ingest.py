@@ -1,19 +1,19 @@
 """Ingestion runs: read a source, check its contract, land bronze and quarantine.
 
-One run handles one batch per source. The checked batch is persisted once so
-the count, the valid write and the reject write read the input a single time;
-empty sides write nothing. Every input row is either landed or quarantined.
+One run handles one batch per source. Every input row is either landed or
+quarantined, and the counts are taken while the rows are written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storefold import schemas
@@ -21,6 +21,8 @@ from storefold.operators import contracts
 from storefold.sources import bronze, catalog_csv
 from storefold.sources.rate_payloads import fx_payload_flatten
 
+log = logging.getLogger(__name__)
+
 ORDER_PASSTHROUGH = ["product_name", "category", "subcategory", "updated_at", "cdc_operation"]
 ORDER_OUTPUT = [f.name for f in schemas.ORDER_CHANGES.fields]
 
@@ -42,27 +44,29 @@ def land_batch(batch: DataFrame, contract: contracts.Contract, source: str, root
                run_id: str, load_day: dt.date | str, now: dt.datetime,
                passthrough: list[str] | None = None, output_columns: list[str] | None = None,
                dry_run: bool = False, fmt: str = "parquet") -> SourceCounts:
-    """Validate one batch and land both sides; returns the counts actually written."""
-    checked = contracts.check(batch, contract).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ok = F.size("error_fields") == 0
-        counts = checked.agg(F.count(F.lit(1)).alias("n"), F.count_if(ok).alias("valid")).first()
-        total, valid_n = int(counts["n"]), int(counts["valid"])
-        rejected_n = total - valid_n
-        valid, rejected = contracts.validate_split(
-            checked.drop("error_fields"), contract, run_id, now, passthrough or [])
+    """Validate one batch and land both sides; returns the counts actually written.
+
+    All rows are counted while the valid ones are written, so the counts are those
+    of the write. A rerun of the same run id replaces both sides, also with nothing.
+    """
+    ok = F.size(contracts.error_fields(contract)) == 0
+    seen = [F.count(F.lit(1)).alias("n"), F.count_if(ok).alias("valid")]
+    checked = contracts.with_defaults(batch, contract)
+    if dry_run:
+        counts = checked.agg(*seen).first().asDict()
+    else:
+        rows, landed = Observation(), Observation()
+        valid, rejected = contracts.validate_split(checked.observe(rows, *seen), contract, run_id,
+                                                   now, passthrough or [])
         if output_columns:
             valid = valid.select(*output_columns)
-        loaded = 0
-        if not dry_run:
-            if valid_n:
-                bronze.write_bronze(valid, root, source, load_day, run_id, fmt)
-                loaded = valid_n
-            if rejected_n:
-                bronze.write_quarantine(rejected, root, source, load_day, run_id)
-        return SourceCounts(source, total, valid_n, rejected_n, loaded)
-    finally:
-        checked.unpersist()
+        bronze.write_bronze(valid.observe(landed, F.count(F.lit(1)).alias("loaded")), root, source,
+                            load_day, run_id, fmt)
+        counts = {**rows.get, **landed.get}
+        _, rejected = contracts.validate_split(checked, contract, run_id, now)
+        bronze.write_quarantine(rejected, root, source, load_day, run_id)
+    total, valid_n = counts.get("n", 0), counts.get("valid", 0)
+    return SourceCounts(source, total, valid_n, total - valid_n, counts.get("loaded", 0))
 
 
 def orders_ingest_run(changes: DataFrame, root: str, run_id: str, load_day, now,
@@ -134,12 +138,34 @@ def parsed_path(root: str, load_day, run_id: str) -> str:
     return f"{root.rstrip('/')}/landed/supplier_catalog/dt={load_day}/{run_id}"
 
 
+def read_new_files(catalog_files: DataFrame, root: str, now: dt.datetime,
+                   base: DataFrame | None = None) -> DataFrame:
+    """Parsed rows of files that no manifest names yet; their names are then recorded.
+
+    The rows are written before the names, so a crash in between repeats the files
+    rather than losing them.
+    """
+    spark = catalog_files.sparkSession
+    manifest = read_manifest(spark, root, base)
+    path = f"{root.rstrip('/')}/landed/catalog_rows/{uuid.uuid4().hex}"
+    catalog_csv.incremental_file_ingest(catalog_files, manifest).write.parquet(path)
+    names = catalog_csv.unseen_landings(catalog_files, manifest).select(
+        "file_name", F.lit(now).cast("timestamp").alias("processed_at"))
+    names.write.mode("append").parquet(manifest_path(root))
+    return spark.read.parquet(path)
+
+
+def header_report_path(root: str, load_day, run_id: str) -> str:
+    return f"{root.rstrip('/')}/control/missing_columns/dt={load_day}/{run_id}"
+
+
 def catalog_ingest_run(catalog_files: DataFrame, manifest: DataFrame, root: str, run_id: str,
                        load_day, now, dry_run: bool = False,
                        keep_parsed: bool = False) -> SourceCounts:
     """New catalog files only: parse by header, check, land, then record them as processed.
 
-    The manifest is appended only after both writes succeeded, so a crash
+    Columns that a file's header lacks are reported per file under
+    ``control/missing_columns``. The manifest is appended only after both writes succeeded, so a crash
     leaves the files unrecorded and the next run reads them again. With
     ``keep_parsed`` the parsed text rows (with landing time) are also kept
     under ``landed/supplier_catalog`` for audit and replay.
@@ -148,6 +174,12 @@ def catalog_ingest_run(catalog_files: DataFrame, manifest: DataFrame, root: str,
     landings = catalog_csv.unseen_landings(catalog_files, manifest).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
+        if landings.isEmpty():
+            # Nothing new, or a replay of files that are recorded: what has landed stays.
+            return SourceCounts("supplier_catalog", 0, 0, 0, 0)
+        if not dry_run:
+            catalog_csv.missing_columns(landings).write.mode("overwrite").json(
+                header_report_path(root, load_day, run_id))
         parsed = catalog_csv.parse_catalog_files(landings)
         if keep_parsed and not dry_run:
             parsed.drop("line_number").write.mode("overwrite").parquet(
@@ -159,8 +191,7 @@ def catalog_ingest_run(catalog_files: DataFrame, manifest: DataFrame, root: str,
         if not dry_run:
             processed = landings.select("file_name",
                                         F.lit(now).cast("timestamp").alias("processed_at"))
-            if not processed.isEmpty():
-                processed.write.mode("append").parquet(manifest_path(root))
+            processed.write.mode("append").parquet(manifest_path(root))
         return counts
     finally:
         landings.unpersist()
@@ -187,6 +218,7 @@ def run_audit_append(row: DataFrame, root: str) -> bool:
         row.write.mode("append").parquet(audit_path(root))
         return True
     except Exception:
+        log.exception("The audit row of a run could not be written to %s", audit_path(root))
         return False
 
 

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storefold.operators import analytics, contracts, datatests, marts, quality
+from storefold.plans import ingest
 from storefold.plans.warehouse import SNAPSHOT_NOW, Warehouse
-from storefold.sources import catalog_csv
+from storefold.session import fresh_folder
+from storefold.sources import catalog_csv, rate_payloads
 from storefold.sources.tables import cdc_feed_scan as read_feed
 
 
@@ -76,12 +78,21 @@ def customer_order_stats(spark: SparkSession, folder: str) -> DataFrame:
     return marts.customer_order_stats(w.stg_customers, w.orders_enriched, w.as_of)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Overwrite a mart table with ``df`` and read it back."""
+    path = f"{fresh_folder(df.sparkSession, 'marts')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).dim_customers
+    """The customer dimension, written in full and read back."""
+    return _written(_w(spark, folder).dim_customers, "dim_customers")
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).dim_products
+    """The product dimension, written in full and read back."""
+    return _written(_w(spark, folder).dim_products, "dim_products")
 
 
 def dim_currency(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,9 +219,16 @@ def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of catalog files not yet in the processed-files manifest (read only)."""
+    """Rows of catalog files not yet in the processed-files manifest, which then lists them."""
+    w = _w(spark, folder)
+    return ingest.read_new_files(w.catalog_files, fresh_folder(spark, "lake"), w.now,
+                                 w.table("seen_files"))
+
+
+def fx_payload_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per landed rate payload and currency."""
     w = _w(spark, folder)
-    return catalog_csv.incremental_file_ingest(w.catalog_files, w.table("seen_files"))
+    return rate_payloads.fx_payload_flatten(w.table("rate_payloads"), w.run_id)
 
 
 def contract_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,4 +324,6 @@ def test_orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def test_suite(spark: SparkSession, folder: str) -> DataFrame:
-    return datatests.test_suite(_w(spark, folder).models())
+    """All data tests; each model is built once and then read by its tests."""
+    return datatests.test_suite({name: _written(model, name)
+                                 for name, model in _w(spark, folder).models().items()})

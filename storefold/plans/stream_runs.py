@@ -5,7 +5,6 @@ back what it landed."""
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,19 +61,13 @@ def rate_payload_stream(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     landing, root, ckpt = _folders(spark)
-    os.makedirs(landing, exist_ok=True)
-    landings = catalog_csv.catalog_names(w.catalog_files).dropDuplicates(
-        ["file_name", "landed_at"]).orderBy("landed_at", "file_name").collect()
-    half = len(landings) // 2
-    for group in (landings[:half], landings[half:]):
-        for row in group:
-            path = os.path.join(landing, row["file_name"])
-            with open(path, "w", encoding="utf-8", newline="") as fh:
-                fh.write(row["content"])
-            stamp = row["landed_at"].replace(tzinfo=dt.timezone.utc).timestamp()
-            os.utime(path, (stamp, stamp))
+    cut = F.lit(CUT).cast("timestamp")
+    for part in (w.catalog_files.where(F.col("landed_at") < cut),
+                 w.catalog_files.where(F.col("landed_at") >= cut)):
+        part.write.mode("append").parquet(landing)
         _run(lambda: ingest_streams.catalog_file_stream(spark, landing, root, ckpt,
-                                                        w.table("seen_files"), LOAD_DAY, w.now))
+                                                        w.table("seen_files"), LOAD_DAY, w.now,
+                                                        packed=True))
     return spark.read.option("recursiveFileLookup", "true").parquet(
         f"{root}/landed/supplier_catalog").select(*catalog_csv.EXPECTED_COLUMNS, "source_file",
                                                    "landed_at")

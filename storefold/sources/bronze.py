@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from storefold import schemas
+from storefold.functions.time import JSON_TIMESTAMP
 
 # Source folder name -> (raw table name, declared raw schema).
 SOURCES = {
@@ -46,7 +47,7 @@ def write_bronze(df: DataFrame, root: str, source: str, load_day: dt.date | str,
     path = run_folder(root, "bronze", source, load_day, run_id)
     writer = df.write.mode("overwrite")
     if fmt == "json":
-        writer.option("ignoreNullFields", "false").json(path)
+        writer.option("ignoreNullFields", "false").option("timestampFormat", JSON_TIMESTAMP).json(path)
     else:
         writer.parquet(path)
     return path
@@ -54,12 +55,28 @@ def write_bronze(df: DataFrame, root: str, source: str, load_day: dt.date | str,
 
 def write_quarantine(envelopes: DataFrame, root: str, source: str, load_day: dt.date | str,
                      run_id: str) -> str:
-    """Write quarantine envelopes as JSON lines under the source and load day."""
+    """Write quarantine envelopes as JSON lines under the source and load day.
+
+    Without envelopes nothing is written, unless an earlier attempt of the same run
+    left some: those are overwritten with none.
+    """
     path = run_folder(root, "quarantine", source, load_day, run_id)
+    if envelopes.isEmpty() and not exists(envelopes.sparkSession, path):
+        return path
     envelopes.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     return path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path)
+        return True
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return False
+        raise
+
+
 def read_run(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet"
              ) -> DataFrame:
     reader = spark.read.schema(schema)
@@ -68,7 +85,8 @@ def read_run(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "p
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Quarantine envelopes read back, with the failing field names."""
-    env = spark.read.schema(QUARANTINE_SCHEMA).json(path)
+    env = (spark.read.schema(QUARANTINE_SCHEMA).json(path) if exists(spark, path)
+           else spark.createDataFrame([], QUARANTINE_SCHEMA))
     return env.select("contract", "pipeline_run_id", "quarantined_at", "raw_record",
                       F.transform("errors", lambda e: e["field"]).alias("error_fields"))
 

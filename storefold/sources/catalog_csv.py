@@ -113,8 +113,13 @@ def csv_header_check(catalog_files: DataFrame) -> DataFrame:
 
     Looks at the same files as ``catalog_csv_scan`` (latest landing per name).
     """
+    return missing_columns(latest_landings(catalog_files))
+
+
+def missing_columns(landings: DataFrame) -> DataFrame:
+    """Per landed file with data rows, the expected columns that its header lacks."""
     expected = F.array(*[F.lit(c) for c in EXPECTED_COLUMNS])
-    heads = catalog_headers(latest_landings(catalog_files)).where(F.col("data_rows") > 0)
+    heads = catalog_headers(landings).where(F.col("data_rows") > 0)
     missing = F.array_sort(F.array_except(expected, F.col("header")))
     return (heads.select("source_file", missing.alias("missing_columns"))
             .where(F.size("missing_columns") > 0))

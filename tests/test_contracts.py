@@ -8,10 +8,10 @@ from storefold import schemas
 from storefold.operators import contracts
 
 NOW = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
-BASE = dict(order_id=1, customer_id=100, product_id=50, product_name="Widget", category="Home",
-            subcategory="Lamps", quantity=2, unit_price_local=29.99, currency_code="USD",
-            store_key="S-101", order_date=dt.datetime(2026, 1, 15, 10, tzinfo=dt.timezone.utc),
-            updated_at=None, cdc_operation="I", pipeline_run_id="r0")
+# An invented order that meets every rule.
+BASE = dict(order_id=70_001, customer_id=3, product_id=8, product_name=None, category="Garden",
+            subcategory=None, quantity=1, unit_price_local=0.01, currency_code="NOK", store_key="S-9",
+            order_date=NOW, updated_at=NOW, cdc_operation=None, pipeline_run_id="nightly")
 
 
 def _orders(spark, *changes):
@@ -24,22 +24,19 @@ def _errors(spark, **change):
     return df.select("error_fields").first()[0]
 
 
-def test_base_order_is_valid(spark):
+def test_a_row_at_the_limits_is_valid(spark):
     assert _errors(spark) == []
 
 
-def test_each_bad_field_is_reported(spark):
-    assert _errors(spark, order_id=-1) == ["order_id"]
-    assert _errors(spark, quantity=0) == ["quantity"]
-    assert _errors(spark, unit_price_local=-5.0) == ["unit_price_local"]
-    assert _errors(spark, unit_price_local=float("nan")) == ["unit_price_local"]
-    assert _errors(spark, currency_code="us") == ["currency_code"]
-    assert _errors(spark, currency_code="USDD") == ["currency_code"]
-    assert _errors(spark, currency_code="USD\n") == ["currency_code"]
-    assert _errors(spark, order_date=dt.datetime(2099, 1, 1, tzinfo=dt.timezone.utc)) == [
-        "order_date"]
-    assert _errors(spark, store_key=None) == ["store_key"]
-    assert _errors(spark, store_key="") == []
+def test_every_rule_rejects_its_own_field_only(spark):
+    bad = {"order_id": [None, 0], "product_id": [None, 0], "quantity": [None, 0],
+           "unit_price_local": [None, 0.0, float("nan")],
+           "currency_code": [None, "", "nok", " NOK", "NOK\n", "NO1", "NOKK"],
+           "order_date": [None, NOW + dt.timedelta(days=3)]}
+    cases = [(name, value) for name, values in bad.items() for value in values]
+    checked = contracts.check(_orders(spark, *[{name: value} for name, value in cases]),
+                              contracts.orders_contract(NOW)).select("error_fields").collect()
+    assert [r[0] for r in checked] == [[name] for name, _ in cases]
 
 
 def test_all_failures_listed_sorted(spark):

@@ -38,7 +38,7 @@ def test_null_rate_equal_to_threshold_fails(spark):
 
 def test_critical_failure_raises_with_all_names(spark):
     old = dt.datetime(2026, 11, 1, tzinfo=UTC)
-    with pytest.raises(quality.QualityGateError) as err:
+    with pytest.raises(quality.CriticalGatesFailed) as err:
         quality.run_gates(_orders(spark, [(1, 5, 10.0, old)]), TODAY)
     assert err.value.failed == ["orders_not_empty", "revenue_sanity_check"]
 
