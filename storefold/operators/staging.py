@@ -65,13 +65,16 @@ def iso_day(col: str) -> F.Column:
     return F.when(c.rlike(ISO_DAY), F.try_to_date(c, "yyyy-MM-dd"))
 
 
-def stg_customers(records: DataFrame) -> DataFrame:
-    """Latest version of each customer (greatest signup_date text), cleaned."""
+def stg_customers(records: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Latest version of each customer (greatest signup_date text), cleaned.
+
+    With columns named in ``per``, the latest of each customer and value of those.
+    """
+    keys = ["customer_id", *per]
     latest = latest_per_key(
-        records, ["customer_id"],
-        desc_order(["signup_date", *tie_break(records, ["customer_id"], ["signup_date"])]))
+        records, keys, desc_order(["signup_date", *tie_break(records, keys, ["signup_date"])]))
     return latest.select(
-        "customer_id",
+        *keys,
         trim_ws("name").alias("name"),
         F.lower(trim_ws("email")).alias("email"),
         trim_ws("city").alias("city"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefold.operators import analytics, contracts, datatests, marts, quality
+from storefold.operators import analytics, contracts, datatests, marts, quality, reviews
 from storefold.plans import ingest
 from storefold.plans.warehouse import SNAPSHOT_NOW, Warehouse
 from storefold.session import fresh_folder
@@ -327,3 +327,51 @@ def test_suite(spark: SparkSession, folder: str) -> DataFrame:
     """All data tests; each model is built once and then read by its tests."""
     return datatests.test_suite({name: _written(model, name)
                                  for name, model in _w(spark, folder).models().items()})
+
+
+# -- reviews -----------------------------------------------------------------------
+def daily_health_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and rejected rows per day, with alerts."""
+    w = _w(spark, folder)
+    rejected = contracts.check(w.order_changes, contracts.orders_contract(w.now)).where(
+        "size(error_fields) > 0")
+    return reviews.daily_health(w.fact_orders, rejected, w.table("run_log"), w.as_of)
+
+
+def dim_customers_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension with history, written as its own table and read back."""
+    w = _w(spark, folder)
+    return _written(reviews.customer_history(w.customer_records, w.table("run_log")),
+                    "dim_customers_history")
+
+
+def segment_revenue_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per month and the segment that customers had when they ordered."""
+    return reviews.segment_revenue(_w(spark, folder).fact_orders,
+                                   dim_customers_history(spark, folder))
+
+
+def supplier_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, wholesale cost and margin per supplier."""
+    w = _w(spark, folder)
+    return reviews.supplier_margins(w.fact_orders, w.dim_products)
+
+
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected records of all four sources per week and failing field."""
+    w = _w(spark, folder)
+    runs = w.table("run_log")
+    rates = rate_payloads.fx_payload_flatten(w.table("rate_payloads"), w.run_id)
+    catalog = catalog_csv.parse_catalog_files(catalog_csv.earliest_landings(w.catalog_files))
+    checked = {
+        "orders": reviews.with_start(contracts.check(
+            w.order_changes, contracts.orders_contract(w.now)), runs, "arrived"),
+        "customers": reviews.with_start(contracts.check(
+            ingest.customer_candidates(w.order_changes, w.customer_records),
+            contracts.customers_contract()), runs, "arrived"),
+        "rates": contracts.check(rates, contracts.exchange_rates_contract())
+        .withColumnRenamed("fetched_at", "arrived"),
+        "supplier_catalog": contracts.check(catalog, contracts.supplier_catalog_contract())
+        .withColumnRenamed("landed_at", "arrived"),
+    }
+    return reviews.quarantine_report(checked)
