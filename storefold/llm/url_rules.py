@@ -137,9 +137,10 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                otherwise: str = OTHERWISE) -> DataFrame:
     """(id, host, path, rule, verdict) for every row.
 
-    A rule fits its host and all subdomains if the path begins with the rule's; the
-    longest rule wins, and of equally long ones that with the longer host. Without a fitting rule, ``rule`` is null and the verdict is
-    ``otherwise``; so it is for null urls. Repeated rows are each judged.
+    A rule fits its host and all subdomains if the path begins with the rule's. The
+    longest rule wins, and of equally long ones that with the longer host. Without a
+    fitting rule, ``rule`` is null and the verdict is ``otherwise``; so it is for null
+    urls. Repeated rows are each judged.
     """
     urls = with_host_and_path(pages.select(id_col, url_col), url_col).select(id_col, "host", "path")
     cascades, shapes = build_cascades(urls.select("host", "path"), rules), Shapes.of(rules)
