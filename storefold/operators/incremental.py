@@ -60,15 +60,14 @@ def affected_orders(all_changes: DataFrame, new_changes: DataFrame, old_rates: D
     A superset is safe (recomputing an unchanged order gives the same row), so
     any version of an order on a changed rate day or newly due day marks it.
     """
-    touched = new_changes.select(FACT_KEY)
-    day = utc_day("order_date")
-    versions = all_changes.select(FACT_KEY, clean_code("currency_code").alias("currency_code"),
-                                  day.alias("rate_date"))
-    repriced = versions.join(changed_rate_days(old_rates, new_rates),
-                             ["currency_code", "rate_date"], "left_semi").select(FACT_KEY)
-    due = versions.where((F.col("rate_date") > F.lit(as_date(old_as_of)))
-                         & (F.col("rate_date") <= F.lit(as_date(new_as_of)))).select(FACT_KEY)
-    return touched.unionByName(repriced).unionByName(due).distinct()
+    day = F.col("rate_date")
+    due = (day > F.lit(as_date(old_as_of))) & (day <= F.lit(as_date(new_as_of)))
+    repriced = changed_rate_days(old_rates, new_rates).withColumn("repriced", F.lit(True))
+    stale = (all_changes.select(FACT_KEY, clean_code("currency_code").alias("currency_code"),
+                                utc_day("order_date").alias("rate_date"))
+             .join(repriced, ["currency_code", "rate_date"], "left")
+             .where(F.col("repriced") | due).select(FACT_KEY))
+    return new_changes.select(FACT_KEY).unionByName(stale).distinct()
 
 
 def recompute_fact_rows(all_changes: DataFrame, new_rates: DataFrame, ids: DataFrame,
@@ -116,6 +115,46 @@ def _remove_partition(spark: SparkSession, table_path: str, day: dt.date) -> Non
         fs.delete(target, True)
 
 
+def stage_merge(spark: SparkSession, table_path: str, work: str,
+                all_changes: DataFrame, new_changes: DataFrame, old_rates: DataFrame,
+                new_rates: DataFrame, old_as_of, new_as_of) -> None:
+    """Write to ``work`` what the days with affected orders will hold after a merge.
+
+    The fact table itself is only read. Rates come staged.
+    """
+    existing = read_fact(spark, table_path)
+    ids = _rewritten(affected_orders(all_changes, new_changes, old_rates, new_rates, old_as_of,
+                                     new_as_of), f"{work}/ids")
+    fresh = _rewritten(recompute_fact_rows(all_changes, new_rates, ids, new_as_of), f"{work}/fresh")
+    old_days = existing.join(ids, FACT_KEY, "left_semi").select(DAY)
+    days = _rewritten(old_days.unionByName(fresh.select(DAY)).distinct(), f"{work}/days")
+    # Bounded by the calendar, not by the orders.
+    day_list = [r[DAY] for r in days.collect()]
+    in_days = existing.where(F.col(DAY).isin(day_list)) if day_list else existing.limit(0)
+    _rewritten(in_days.join(ids, FACT_KEY, "left_anti").unionByName(fresh), f"{work}/content")
+
+
+def _rewritten(df: DataFrame, path: str) -> DataFrame:
+    """Write a table anew and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def swap_in(spark: SparkSession, table_path: str, work: str) -> list[dt.date]:
+    """Replace the days of a staged merge in the fact table; returns those days.
+
+    It reads the staged rows only, so it can be repeated if it was stopped.
+    """
+    staged = spark.read.schema(schemas.FACT_ORDERS).parquet(f"{work}/content")
+    write_fact(staged, table_path, only_days_present=True)
+    days = (spark.read.schema(f"{DAY} date").parquet(f"{work}/days")
+            .join(staged.select(DAY, F.lit(True).alias("filled")).distinct(), DAY, "left").collect())
+    for row in days:
+        if not row["filled"]:
+            _remove_partition(spark, table_path, row[DAY])
+    return [row[DAY] for row in days]
+
+
 def apply_cdc_merge(spark: SparkSession, table_path: str, staging_path: str,
                     all_changes: DataFrame, new_changes: DataFrame, old_rates: DataFrame,
                     new_rates: DataFrame, old_as_of, new_as_of) -> list[dt.date]:
@@ -126,24 +165,10 @@ def apply_cdc_merge(spark: SparkSession, table_path: str, staging_path: str,
     in one job), then swapped in with dynamic partition overwrite. Days left
     without rows are removed.
     """
-    existing = read_fact(spark, table_path)
     work = staging_path.rstrip("/")
-    affected_orders(all_changes, new_changes, old_rates, new_rates, old_as_of,
-                    new_as_of).write.parquet(f"{work}/ids")
-    ids = spark.read.parquet(f"{work}/ids")
-    recompute_fact_rows(all_changes, new_rates, ids, new_as_of).write.parquet(f"{work}/fresh")
-    fresh = spark.read.parquet(f"{work}/fresh")
-    old_days = existing.join(ids, FACT_KEY, "left_semi").select(DAY)
-    day_list = [r[DAY] for r in old_days.unionByName(fresh.select(DAY)).distinct().collect()]
-    in_days = existing.where(F.col(DAY).isin(day_list)) if day_list else existing.limit(0)
-    in_days.join(ids, FACT_KEY, "left_anti").unionByName(fresh).write.parquet(f"{work}/content")
-    staged = spark.read.parquet(f"{work}/content")
-    write_fact(staged, table_path, only_days_present=True)
-    still = {r[DAY] for r in staged.select(DAY).distinct().collect()}
-    for day in day_list:
-        if day not in still:
-            _remove_partition(spark, table_path, day)
-    return day_list
+    stage_merge(spark, table_path, work, all_changes, new_changes, old_rates, new_rates,
+                old_as_of, new_as_of)
+    return swap_in(spark, table_path, work)
 
 
 # -- watermarks ---------------------------------------------------------------------------

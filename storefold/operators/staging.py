@@ -26,23 +26,24 @@ def order_version(df: DataFrame) -> F.Column:
     return F.coalesce(F.col("updated_at"), F.col("order_date"))
 
 
-def latest_order_versions(changes: DataFrame, key: str = "order_id") -> DataFrame:
+def latest_order_versions(changes: DataFrame, *keys: str) -> DataFrame:
     """The winning change row per key: latest version, ties broken by every other column."""
     v = "__version"
     ranked = changes.withColumn(v, order_version(changes))
-    order = desc_order([v, *tie_break(changes, [key])])
-    return latest_per_key(ranked, [key], order).drop(v)
+    order = desc_order([v, *tie_break(changes, keys)])
+    return latest_per_key(ranked, keys, order).drop(v)
 
 
-def stg_orders(changes: DataFrame, as_of: dt.date | str) -> DataFrame:
+def stg_orders(changes: DataFrame, as_of: dt.date | str, per: tuple[str, ...] = ()) -> DataFrame:
     """Current state of each order as of a business day.
 
     The latest version wins; the order is then dropped if that version is a
     delete (``D`` exactly; a missing operation counts as an insert) or dated
-    after ``as_of``. An older version never comes back in its place.
+    after ``as_of``. An older version never comes back in its place. With ``per``,
+    each value of those columns gets a state of its own.
     """
     as_of = as_date(as_of)
-    latest = latest_order_versions(changes)
+    latest = latest_order_versions(changes, "order_id", *per)
     op = F.coalesce(F.col("cdc_operation"), F.lit("I"))
     kept = latest.where((op != F.lit("D")) & (utc_day("order_date") <= F.lit(as_of)))
     return kept.select(
@@ -52,7 +53,7 @@ def stg_orders(changes: DataFrame, as_of: dt.date | str) -> DataFrame:
         trim_ws("store_key").alias("store_key"),
         op.alias("cdc_operation"),
         order_version(kept).alias("updated_at"),
-        "pipeline_run_id",
+        "pipeline_run_id", *per,
     )
 
 
@@ -147,7 +148,7 @@ def stg_products_one_per_key(changes: DataFrame, raw_catalog: DataFrame) -> Data
     """One row per product id: latest order version's attributes, overridden by the
     catalog row from the greatest source file."""
     with_product = changes.where(F.col("product_id").isNotNull())
-    order_side = latest_order_versions(with_product, key="product_id").select(
+    order_side = latest_order_versions(with_product, "product_id").select(
         "product_id", "product_name", "category", "subcategory")
     catalog_rows = raw_catalog.where(F.col("product_id").isNotNull())
     catalog_side = latest_per_key(

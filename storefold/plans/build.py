@@ -31,10 +31,14 @@ def _before_cut(w: Warehouse):
     return changes, new_changes, rates
 
 
-def _fact_over(changes: DataFrame, rates: DataFrame, as_of) -> DataFrame:
-    enriched = marts.orders_enriched(staging.stg_orders(changes, as_of),
-                                     staging.stg_exchange_rates(rates))
-    return marts.fact_orders(enriched)
+def _staged_rates(rates: DataFrame, path: str) -> DataFrame:
+    """Staged rates, written once for the steps that look them up."""
+    staging.stg_exchange_rates(rates).write.parquet(path)
+    return rates.sparkSession.read.parquet(path)
+
+
+def _fact_over(changes: DataFrame, stg_rates: DataFrame, as_of) -> DataFrame:
+    return marts.fact_orders(marts.orders_enriched(staging.stg_orders(changes, as_of), stg_rates))
 
 
 def fact_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,10 +47,11 @@ def fact_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     root = _lake(spark)
     table = f"{root}/marts/fact_orders"
     old_changes, new_changes, old_rates = _before_cut(w)
+    old_rates, new_rates = (_staged_rates(r, f"{root}/models/{name}") for r, name in
+                            ((old_rates, "rates_before"), (w.fx_rates, "rates_now")))
     incremental.write_fact(_fact_over(old_changes, old_rates, CUT_AS_OF), table)
-    incremental.apply_cdc_merge(spark, table, fresh_folder(spark, "fact-staging"),
-                                w.order_changes, new_changes, staging.stg_exchange_rates(old_rates),
-                                staging.stg_exchange_rates(w.fx_rates), CUT_AS_OF, w.as_of)
+    incremental.apply_cdc_merge(spark, table, fresh_folder(spark, "fact-staging"), w.order_changes,
+                                new_changes, old_rates, new_rates, CUT_AS_OF, w.as_of)
     mark = w.order_changes.agg(F.max("updated_at").alias("last_loaded_at")).select(
         F.lit("fact_orders").alias("table_name"), "last_loaded_at")
     incremental.upsert_watermarks(w.table("load_marks"), mark).write.mode("overwrite").parquet(
@@ -58,7 +63,7 @@ def fact_incremental_order_date(spark: SparkSession, folder: str) -> DataFrame:
     """The date-based incremental load: only orders dated after the fact's latest day."""
     w = Warehouse(spark, folder)
     old_changes, _, old_rates = _before_cut(w)
-    existing = _fact_over(old_changes, old_rates, CUT_AS_OF)
+    existing = _fact_over(old_changes, staging.stg_exchange_rates(old_rates), CUT_AS_OF)
     return incremental.order_date_increment(existing, w.fact_orders)
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storefold import schemas
+from storefold.functions.text import clean_code
+from storefold.functions.time import JSON_TIMESTAMP
 from storefold.operators import contracts
 from storefold.sources import bronze, catalog_csv
 from storefold.sources.rate_payloads import fx_payload_flatten
@@ -77,6 +79,34 @@ def orders_ingest_run(changes: DataFrame, root: str, run_id: str, load_day, now,
                       dry_run=dry_run)
 
 
+def redrive_orders(spark: SparkSession, root: str, load_day: dt.date | str, run_id: str,
+                   redrive_id: str, now: dt.datetime) -> DataFrame:
+    """Check a run's quarantined orders again with cleaned currency codes; returns those that pass.
+
+    They land in bronze under ``redrive_id``, and only then leave the quarantine. What
+    stays there is first written beside it, so that repeating a redrive that was
+    stopped (with the same id) loses and doubles nothing. A ``redrive_id`` belongs to
+    one redrive; once that is through, repeating it returns its rows and changes nothing.
+    """
+    quarantine = bronze.run_folder(root, "quarantine", "orders", load_day, run_id)
+    kept_path = bronze.run_folder(root, "control", "redrive", load_day, f"{run_id}-{redrive_id}")
+    bronze_path = bronze.run_folder(root, "bronze", "orders", load_day, redrive_id)
+    done_path = f"{kept_path}-written"
+    if not bronze.exists(spark, done_path):
+        rows = bronze.read_envelopes(spark, quarantine)
+        record = F.from_json("raw_record", schemas.ORDER_CHANGES, {"timestampFormat": JSON_TIMESTAMP})
+        restored = (rows.select(F.struct(*rows.columns).alias("envelope"), record.alias("record"))
+                    .select("envelope", "record.*").withColumn("currency_code", clean_code("currency_code"))
+                    .withColumn("passes", F.size(contracts.error_fields(contracts.orders_contract(now))) == 0))
+        recovered = contracts.lineage_stamp(restored.where("passes"), redrive_id)
+        bronze.write_bronze(recovered.select(*ORDER_OUTPUT), root, "orders", load_day, redrive_id)
+        restored.where("not passes").select("envelope.*").write.mode("overwrite").parquet(kept_path)
+        spark.range(1).write.mode("overwrite").parquet(done_path)
+    bronze.write_quarantine(spark.read.schema(bronze.QUARANTINE_SCHEMA).parquet(kept_path), root,
+                            "orders", load_day, run_id)
+    return bronze.read_run(spark, bronze_path, schemas.ORDER_CHANGES)
+
+
 RATE_OUTPUT = ["currency_code", "rate_to_usd", "base_currency", "rate_date", "fetched_at",
                "pipeline_run_id"]
 
@@ -119,12 +149,12 @@ def manifest_path(root: str) -> str:
 
 def read_manifest(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
     """Processed catalog file names: an optional base manifest plus names this lake recorded."""
-    recorded = _read_or_empty(spark, manifest_path(root), schemas.SEEN_FILES)
+    recorded = read_or_empty(spark, manifest_path(root), schemas.SEEN_FILES)
     return recorded if base is None else base.select("file_name", "processed_at").unionByName(
         recorded)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     from pyspark.errors import AnalysisException
     try:
         return spark.read.schema(schema).parquet(path)

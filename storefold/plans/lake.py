@@ -168,6 +168,13 @@ def quarantine_sink(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.read_quarantine(spark, path)
 
 
+def quarantine_redrive(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined orders that pass once their currency code is cleaned, landed in bronze."""
+    w, root = Warehouse(spark, folder), _lake(spark)
+    ingest.orders_ingest_run(w.order_changes, root, w.run_id, LOAD_DAY, w.now)
+    return ingest.redrive_orders(spark, root, LOAD_DAY, w.run_id, ingest.new_run_id(), w.now)
+
+
 def _two_runs(spark: SparkSession, folder: str) -> str:
     root = _lake(spark)
     _run_ingest_job(spark, folder, root, run_id="run-1")

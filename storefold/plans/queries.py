@@ -357,6 +357,12 @@ def supplier_margins(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.supplier_margins(w.fact_orders, w.dim_products)
 
 
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per month when it closed, against today's."""
+    w = _w(spark, folder)
+    return reviews.month_restatement(w.order_changes, w.stg_exchange_rates, w.as_of)
+
+
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records of all four sources per week and failing field."""
     w = _w(spark, folder)

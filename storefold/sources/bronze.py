@@ -83,12 +83,17 @@ def read_run(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "p
     return reader.json(path) if fmt == "json" else reader.parquet(path)
 
 
+def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantine envelopes as written; none if nothing was."""
+    return (spark.read.schema(QUARANTINE_SCHEMA).json(path) if exists(spark, path)
+            else spark.createDataFrame([], QUARANTINE_SCHEMA))
+
+
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Quarantine envelopes read back, with the failing field names."""
-    env = (spark.read.schema(QUARANTINE_SCHEMA).json(path) if exists(spark, path)
-           else spark.createDataFrame([], QUARANTINE_SCHEMA))
-    return env.select("contract", "pipeline_run_id", "quarantined_at", "raw_record",
-                      F.transform("errors", lambda e: e["field"]).alias("error_fields"))
+    return read_envelopes(spark, path).select(
+        "contract", "pipeline_run_id", "quarantined_at", "raw_record",
+        F.transform("errors", lambda e: e["field"]).alias("error_fields"))
 
 
 def _read_all(spark: SparkSession, base: str, schema: T.StructType, fmt: str) -> DataFrame | None:

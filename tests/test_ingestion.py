@@ -5,6 +5,8 @@ import json
 import os
 import time
 
+from pyspark.sql import functions as F
+
 from storefold import schemas
 from storefold.operators import analytics, quality
 from storefold.plans import ingest
@@ -131,3 +133,17 @@ def test_sketches_count_small_groups_exactly(spark):
     assert abs(many - 50_000) < 2500
     assert spark.range(3).selectExpr("null v").selectExpr("int(v) v").agg(
         analytics.approx_distinct("v")).first()[0] == 0
+
+
+def test_a_redrive_recovers_orders_whose_currency_only_needed_cleaning(spark):
+    root = fresh_folder(spark, "test")
+    rows = orders(spark, (1, 1), (1, 1), (2, -1), (3, 1)).withColumn("currency_code", F.lit(" sek\n"))
+    batch = rows.union(orders(spark, (4, 1), (5, 0)))
+    ingest.orders_ingest_run(batch, root, "r", DAY, NOW)
+    found = ingest.redrive_orders(spark, root, DAY, "r", "again", NOW)
+    expected = orders(spark, (1, 1), (1, 1), (3, 1)).withColumn("pipeline_run_id", F.lit("again"))
+    assert sorted(found.collect()) == sorted(expected.collect())
+    left = {json.loads(r.raw_record)["order_id"]: r.error_fields for r in landed(spark, root, "r")[1]}
+    assert left == {2: ["currency_code", "quantity"], 5: ["quantity"]}
+    assert ingest.redrive_orders(spark, root, DAY, "r", "third", NOW).count() == 0
+    assert len(landed(spark, root, "r")[1]) == 2
