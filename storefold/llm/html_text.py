@@ -31,7 +31,7 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data dfn em font i
 label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr del""".split())
 VOID = frozenset("area base col embed hr img input link meta param source track wbr br".split())
 # Within these tags, or names in class, id or role, lies no article text.
-ASIDE_TAGS = frozenset("nav header footer aside form button dialog menu head figcaption".split())
+ASIDE_TAGS = frozenset("nav header footer aside form button dialog menu head".split())
 ASIDE_NAMES = frozenset("""ad ads adv advert adverts advertisement advertising banner sponsor sponsored
 promo promotion nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar side
 aside comment comments respond disqus reply replies cookie cookies consent notice notices alert popup
@@ -113,7 +113,7 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
-TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote tr caption address summary".split())
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote tr caption figcaption address summary".split())
 
 
 def best_path(blocks: list[Block]) -> tuple[str, float]:

@@ -38,3 +38,8 @@ def test_odd_pages(spark):
     assert {k: found[k] for k in (1, 2, 3, 4)} == {1: "", 2: "", 3: "only text &am", 4: ""}
     assert len(found[5]) == 40000
     assert texts(spark, []) == {}
+
+
+def test_captions_belong_to_the_article(spark):
+    page = "<article><p>Before it.</p><figure><img src=a><figcaption>A boat</figcaption></figure><p>After</article>"
+    assert texts(spark, [(1, "http://a/", page)]) == {1: "Before it.\n\nA boat\n\nAfter"}
