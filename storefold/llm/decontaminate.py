@@ -1,8 +1,9 @@
 """Find benchmark passages in documents, even with some words changed.
 
 Word hashes are combined under fixed masks that skip some positions (spaced
-seeds), so a changed word leaves the seeds that skip it intact. Seeds of documents
-are looked up among those of the benchmark; around each hit the two texts are laid
+seeds), so a changed word leaves the seeds that skip it intact. Items too short for
+the fixed masks get masks of their own length. Seeds of documents are looked up among
+those of the benchmark; around each hit the two texts are laid
 side by side and compared word by word.
 
 The benchmark goes to the tasks in blocks of bounded size, each compared with all
@@ -11,7 +12,9 @@ documents, so that no text of a document is ever shuffled.
 
 from __future__ import annotations
 
+import math
 import string
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +24,9 @@ from pyspark.sql import functions as F
 
 from storefold.llm.common import table
 
-# Any 13 words with two of them changed still have a seed under one of these.
-MASKS = ("111001011", "101110011")
+# Any 13 to 25 words with a fifth of them changed still have a seed under one of these,
+# and every longer passage contains such a stretch.
+MASKS = ("111001011", "101110011", "110100000101")
 MIN_WORDS = 13
 # A passage counts if at least this share of its words is equal, in place.
 SIMILARITY = 0.8
@@ -59,10 +63,18 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return out
 
 
+def _whole_item_masks(n_words: int, similarity: float) -> list[str]:
+    """Masks as long as a short item; one of them skips all words that may be changed."""
+    changed = n_words - math.ceil(n_words * similarity - 1e-9)
+    blocks = changed + 2 if changed else 1
+    return ["".join("0" if i * blocks // n_words in skipped else "1" for i in range(n_words))
+            for skipped in combinations(range(blocks), changed)]
+
+
 class SeedIndex:
     """Seeds of benchmark items, with the search for their passages in a text.
 
-    Items with fewer words than a mask are too short to recognise and are left out.
+    Items with fewer than ``min_words`` words are only found as a whole.
     """
 
     def __init__(self, items: list[bytes | None], min_words: int = MIN_WORDS,
@@ -70,8 +82,12 @@ class SeedIndex:
         self.items = [_word_hashes(t or b"") for t in items]
         self.min_words, self.similarity = min_words, similarity
         self.tables = []
-        for mask in MASKS:
-            seeds = [_seeds(words, mask) for words in self.items]
+        short = sorted({len(words) for words in self.items if 0 < len(words) < min_words})
+        masks = [(mask, None) for mask in MASKS]
+        masks += [(mask, n) for n in short for mask in _whole_item_masks(n, similarity)]
+        for mask, n_words in masks:
+            seeds = [_seeds(words if n_words in (None, len(words)) else words[:0], mask)
+                     for words in self.items]
             owner = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
             place = np.concatenate([np.arange(len(s)) for s in seeds] or [np.zeros(0, int)])
             values = np.concatenate(seeds or [np.zeros(0, np.uint64)])

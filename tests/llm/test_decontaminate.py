@@ -1,8 +1,21 @@
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from storefold.llm.decontaminate import benchmark_passages, without_benchmark
+from storefold.llm.decontaminate import SeedIndex, benchmark_passages, without_benchmark
+
+
+def test_finds_items_of_any_length_wherever_a_fifth_of_the_words_is_changed():
+    for n in range(1, 23):
+        item = [b"w%d" % i for i in range(n)]
+        index = SeedIndex([b" ".join(item), b"", None])
+        for changed in combinations(range(n), n // 5):
+            copy = [b"changed" if i in changed else w for i, w in enumerate(item)]
+            found = index.search(b" ".join([b"before", *copy, b"after"]))
+            assert [p.item for p in found] == [0], (n, changed)
+        too_many = [b"changed" if i <= n // 5 else w for i, w in enumerate(item)]
+        assert n > 13 or not index.search(b" ".join(too_many))
 
 
 def test_finds_passages_with_changed_words_and_nothing_else(spark, documents):
