@@ -4,8 +4,9 @@ Documents that share a link key are neighbours. Each starts in a shard drawn
 from its id. In every round, the bytes of each link key are added up per shard,
 and a document asks to move to the shard that holds most of its neighbours. A
 shard takes newcomers up to its quota: what leaves it in the same round plus its
-free room. At the end the documents are lined up by shard and link key and cut
-into equal lengths, which moves only those near the seven cuts.
+free room. At the end the documents are lined up by the shard that holds most of
+their link key, and by link key, and cut into equal lengths. Neighbours then lie side
+by side even where a quota kept them apart, and only those at the seven cuts are split.
 """
 
 from __future__ import annotations
@@ -25,15 +26,19 @@ def _draw(*cols) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(1 << 53)) / F.lit(float(1 << 53))
 
 
-def _move_towards_neighbours(placed: DataFrame, shards: int, turn: int) -> DataFrame:
-    """One round: (.., shard) with the moves that the quotas allow."""
+def _with_wish(placed: DataFrame) -> DataFrame:
+    """Add ``wish``: the shard that holds most of the link key, or the own one without neighbours."""
     held = placed.groupBy("link", "shard").agg(F.sum("size").alias("held"), F.count("*").alias("n"))
     # Most bytes win; equal ones by a draw per link key, so that ties spread.
     best = held.groupBy("link").agg(
         F.max(F.struct("held", F.xxhash64("link", "shard"), "shard"))["shard"].alias("wish"),
         F.sum("n").alias("n")).where("n > 1").drop("n")
-    asked = saved(placed.join(best, "link", "left").withColumn(
-        "wish", F.coalesce("wish", "shard")), "wishes")
+    return placed.join(best, "link", "left").withColumn("wish", F.coalesce("wish", "shard"))
+
+
+def _move_towards_neighbours(placed: DataFrame, shards: int, turn: int) -> DataFrame:
+    """One round: (.., shard) with the moves that the quotas allow."""
+    asked = saved(_with_wish(placed), "wishes")
     # At most shards x shards rows.
     flows = asked.groupBy("shard", "wish").agg(F.sum("size").alias("size")).collect()
     room = sum(f["size"] for f in flows) / shards * (1 + SLACK)
@@ -62,12 +67,14 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     placed = docs.withColumn("shard", F.floor(_draw("id", "link", F.lit(-1)) * shards).cast("int"))
     for turn in range(rounds):
         placed = saved(_move_towards_neighbours(placed, shards, turn), "placed")
-    line = numbered(placed, ["shard", "link", "id"], ["size"], "lined-up")
+    # The line is dealt by ranges, which reads its input twice.
+    line = numbered(saved(_with_wish(placed).drop("shard"), "wishes"), ["wish", "link", "id"],
+                    ["size"], "lined-up")
     total = placed.agg(F.sum("size")).first()[0] or 1
     # The middle of a document decides, so each cut falls on the nearest border.
     middle = (F.col("size_before") + F.col("size") / 2) / F.lit(float(total))
     cut = saved(line.withColumn("shard", F.least(F.floor(middle * shards), F.lit(shards - 1))
-                                .cast("int")).drop("size_before"), "cut")
+                                .cast("int")).drop("size_before", "wish"), "cut")
     first = cut.groupBy("shard").agg(F.min("row").alias("first_row"))
     # One row per shard.
     return cut.join(F.broadcast(first), "shard").select(

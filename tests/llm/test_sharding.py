@@ -30,6 +30,16 @@ def test_a_group_larger_than_a_shard_is_split(spark, documents):
     assert len(sizes) == 8 and max(sizes) - min(sizes) <= 24
 
 
+def test_small_groups_stay_whole_beside_a_large_one(spark, documents):
+    rows = [(i, f"group {i % 1000:04}") for i in range(4000)]
+    rows += [(10000 + i, "large text") for i in range(2000)]
+    texts, homes = dict(rows), {}
+    for r in shard_rows(documents(rows)).collect():
+        homes.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    assert len(homes.pop("large text")) > 1
+    assert sum(len(h) > 1 for h in homes.values()) <= 7
+
+
 def test_odd_rows(spark, documents):
     docs = documents([(1, None), (1, None), (None, ""), (None, "ä")]).withColumn("shard", F.lit("x"))
     found = shard_rows(docs).collect()
