@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html as html_lib
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -37,7 +38,11 @@ promo promotion nav navbar navigation menu breadcrumb breadcrumbs header masthea
 aside comment comments respond disqus reply replies cookie cookies consent notice notices alert popup
 modal newsletter subscribe signup share sharing social related recommended form login search widget
 toolbar complementary contentinfo""".split())
+# Readers' comments can be longer than the article, so their length says nothing.
+COMMENT_NAMES = frozenset("comment comments respond disqus reply replies".split())
 MAIN_TAGS = frozenset(["article", "main"])
+# What follows these in a name only says what else the page has: has-sidebar, no-menu.
+_MENTION = re.compile(r"(?:^|[-_])(?:has|with|without|no)(?:[-_]|$)")
 # An opened element of this kind closes an open one of the same group.
 _CLOSES = {t: g for g in (("p",), ("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",))
            for t in g}
@@ -45,10 +50,26 @@ _CLOSES = {t: g for g in (("p",), ("li",), ("dt", "dd"), ("tr",), ("td", "th"),
 _CELLS = frozenset(["td", "th"])
 
 
+class Named(NamedTuple):
+    """An element whose names speak of surroundings; ``number`` tells those of a page apart."""
+    number: int
+    comments: bool
+
+
+class Main(NamedTuple):
+    """A main or article element and the named elements around it."""
+    number: int
+    is_main: bool
+    named: tuple[Named, ...]
+
+
 class Element(NamedTuple):
+    """An open element; ``named`` and ``mains`` list what it lies in, itself included."""
     tag: str
     path: str
     aside: bool
+    named: tuple[Named, ...] = ()
+    mains: tuple[Main, ...] = ()
 
 
 class Block(NamedTuple):
@@ -58,18 +79,53 @@ class Block(NamedTuple):
     linked: int
 
 
-def _element(tag: str, rest: str, parent: Element) -> Element:
+def _element(tag: str, rest: str, parent: Element, number: int) -> Element:
     names = " ".join(filter(None, (x for m in _NAMES.finditer(rest) for x in m.groups()))).lower()
     words = sorted({re.sub(r"\d+", "", n) for n in names.split()} - {""})
-    parts = {w for n in words for w in re.split(r"[-_]+", n)}
+    parts = {w for n in words for w in re.split(r"[-_]+", _MENTION.split(n, maxsplit=1)[0])}
+    named, mains = parent.named, parent.mains
+    if tag in MAIN_TAGS:
+        # Single comments are often articles, too.
+        mains += () if parts & COMMENT_NAMES else (Main(number, tag == "main", named),)
     # Names on the outermost elements describe the page, not a part of it.
-    aside = tag in ASIDE_TAGS or tag not in ("html", "body", *MAIN_TAGS) and bool(parts & ASIDE_NAMES)
-    return Element(tag, "/".join([parent.path, ".".join([tag, *words])]), parent.aside or aside)
+    elif tag not in ("html", "body") and parts & ASIDE_NAMES:
+        named += (Named(number, bool(parts & COMMENT_NAMES)),)
+    return Element(tag, "/".join([parent.path, ".".join([tag, *words])]),
+                   parent.aside or tag in ASIDE_TAGS, named, mains)
+
+
+def _running(block: Block) -> int:
+    return max(0, len(block.text) - 2 * block.linked)
+
+
+def _without_surroundings(found: list[tuple[Element, Block]]) -> list[Block]:
+    """Blocks outside elements whose names speak of surroundings.
+
+    The main part of a page is its main element, or else its longest article, or else all.
+    Names don't count on an element around the main part or around most of the running text
+    in it: they describe a layout. An advert longer than a short article stays outside.
+    """
+    if not any(e.named for e, _ in found):
+        return [b for _, b in found]
+    length = Counter()
+    for element, block in found:
+        for main in element.mains:
+            length[main] += _running(block)
+    part = max(length, key=lambda m: (m.is_main, length[m]), default=None)
+    layout = set(part.named if part else ())
+    inside = [(e, b) for e, b in found if not part or part in e.mains]
+    own = [(e, b) for e, b in inside if not any(n.comments and n not in layout for n in e.named)]
+    held = Counter()
+    for element, block in own or inside:
+        for named in (None, *element.named):
+            held[named] += _running(block)
+    layout.update(n for n in held if 2 * held[n] > held[None])
+    return [b for e, b in found if layout.issuperset(e.named)]
 
 
 def page_blocks(page: str) -> list[Block]:
     """Blocks of text outside menus, adverts and the like, in page order."""
-    blocks: list[Block] = []
+    found: list[tuple[Element, Block]] = []
     stack = [Element("", "", False)]
     text: list[str] = []
     linked, in_link, last = 0, False, 0
@@ -81,7 +137,7 @@ def page_blocks(page: str) -> list[Block]:
             if words:
                 top = stack[-1]
                 holder = stack[-2] if top.tag in TEXT_TAGS and len(stack) > 1 else top
-                blocks.append(Block(holder.path, words, linked))
+                found.append((top, Block(holder.path, words, linked)))
         text.clear()
         linked = 0
 
@@ -107,10 +163,10 @@ def page_blocks(page: str) -> list[Block]:
             if stack[-1].tag == "p" or tag in _CLOSES and _CLOSES[tag] == _CLOSES.get(stack[-1].tag):
                 stack.pop()
             if tag not in VOID:
-                stack.append(_element(tag, token["rest"], stack[-1]))
+                stack.append(_element(tag, token["rest"], stack[-1], token.start()))
     text.append(page[last:])
     flush()
-    return blocks
+    return _without_surroundings(found)
 
 
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote tr caption figcaption address summary".split())

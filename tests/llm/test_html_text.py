@@ -43,3 +43,18 @@ def test_odd_pages(spark):
 def test_captions_belong_to_the_article(spark):
     page = "<article><p>Before it.</p><figure><img src=a><figcaption>A boat</figcaption></figure><p>After</article>"
     assert texts(spark, [(1, "http://a/", page)]) == {1: "Before it.\n\nA boat\n\nAfter"}
+
+
+def test_names_that_describe_the_layout_hide_nothing(spark):
+    story, talk = "A story that goes on for a while.", "<p>" + "What a fine story this is! " * 9 + "</p>"
+    pages = [
+        f"<div class='layout has-sidebar'><p>{story}</p></div><div class='sidebar'><p>Other stories</p></div>",
+        f"<div class='no-left-sidebar'><article><p>{story}</p></article></div><div id=comments>{talk}</div>",
+        f"<div class='sidebar-right'><main><p>{story}</p></main></div><div class='banner'><p>Buy!</p></div>",
+        f"<div class='social-page'><div><p>{story}</p></div><div class='share'><p>Share</p></div></div>",
+        f"<div class='menu-left'><div><p>{story}</p></div></div><div class='comments'>{talk}</div>",
+        f"<div class='ad'>{talk}</div><main><div class='sidebar-left'><p>{story}</p></div></main>",
+        f"<div><p>{story}</p></div><div class='comments'><article class='comment'>{talk}</article></div>",
+    ]
+    found = texts(spark, [(i, f"http://host{i}/", p) for i, p in enumerate(pages)])
+    assert found == {i: story for i in range(len(pages))}
