@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from storefold.llm.common import saved, table
 from storefold.llm.url_rules import with_host_and_path
 
-_RAW = "script|style|noscript|template|textarea|title|iframe|svg|math|object|select"
+# Text up to the end tag, whatever it looks like.
+_RAW = "script|style|textarea|title|iframe"
 _TOKEN = re.compile(
     r"<!--(?:.*?-->|.*)"
     rf"|<(?P<raw>{_RAW})(?=[\s/>])[^>]*(?:>.*?</(?P=raw)\s*>|.*)"
@@ -29,8 +30,13 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data dfn em font i img input ins kbd
-label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr del""".split())
+label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr del
+math semantics mrow mi mo mn ms mtext mspace msup msub msubsup mmultiscripts mprescripts mfrac msqrt
+mroot mover munder munderover mtable mstyle mpadded mphantom menclose merror mfenced maction""".split())
 VOID = frozenset("area base col embed hr img input link meta param source track wbr br".split())
+# Elements within a text that show none of their own.
+SILENT_TAGS = frozenset("svg object select noscript template".split())
+_SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/$""")
 # Within these tags, or names in class, id or role, lies no article text.
 ASIDE_TAGS = frozenset("nav header footer aside form button dialog menu head".split())
 ASIDE_NAMES = frozenset("""ad ads adv advert adverts advertisement advertising banner sponsor sponsored
@@ -46,8 +52,8 @@ _MENTION = re.compile(r"(?:^|[-_])(?:has|with|without|no)(?:[-_]|$)")
 # An opened element of this kind closes an open one of the same group.
 _CLOSES = {t: g for g in (("p",), ("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",))
            for t in g}
-# These also end an open paragraph.
-_CELLS = frozenset(["td", "th"])
+# These only set words apart.
+_CELLS = frozenset("td th mtr mtd annotation annotation-xml".split())
 
 
 class Named(NamedTuple):
@@ -128,6 +134,8 @@ def page_blocks(page: str) -> list[Block]:
     found: list[tuple[Element, Block]] = []
     stack = [Element("", "", False)]
     text: list[str] = []
+    # Tags that are open within a silent element, from that element on.
+    silent: list[str] = []
     linked, in_link, last = 0, False, 0
 
     def flush():
@@ -142,13 +150,26 @@ def page_blocks(page: str) -> list[Block]:
         linked = 0
 
     for token in _TOKEN.finditer(page):
-        if token.start() > last:
+        if token.start() > last and not silent:
             text.append(page[last:token.start()])
             linked += in_link * (token.start() - last)
         last = token.end()
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
+        if silent or tag in SILENT_TAGS:
+            if not token["end"]:
+                if tag not in VOID and not _SELF_CLOSED.search(token["rest"]):
+                    silent.append(tag)
+                continue
+            if tag in silent:
+                while silent.pop() != tag:
+                    pass
+                continue
+            # The end of an element around the silent one ends both.
+            if tag not in INLINE and all(e.tag != tag for e in stack):
+                continue
+            silent.clear()
         if tag in INLINE:
             in_link = not token["end"] if tag == "a" else in_link
         elif tag == "br" or tag in _CELLS:
@@ -164,7 +185,8 @@ def page_blocks(page: str) -> list[Block]:
                 stack.pop()
             if tag not in VOID:
                 stack.append(_element(tag, token["rest"], stack[-1], token.start()))
-    text.append(page[last:])
+    if not silent:
+        text.append(page[last:])
     flush()
     return _without_surroundings(found)
 

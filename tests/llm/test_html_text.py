@@ -58,3 +58,15 @@ def test_names_that_describe_the_layout_hide_nothing(spark):
     ]
     found = texts(spark, [(i, f"http://host{i}/", p) for i, p in enumerate(pages)])
     assert found == {i: story for i in range(len(pages))}
+
+
+def test_silent_elements_end_with_their_parent(spark):
+    page = "<article><p>Before {} it.</p><p>The rest of the story.</p></article>"
+    silent = ["<svg class='x' />", "<svg><path d='M0'/><text>No</text></svg>", "<b><object data=a>No</b>",
+              "<select><option>No<option>No</select>", "<noscript><p>No</p><img src=a></noscript>"]
+    found = texts(spark, [(i, f"http://host{i}/", page.format(t)) for i, t in enumerate(silent)] + [
+        (10, "http://a/", page.replace("it.", "<noscript>No").format("it.")),
+        (11, "http://b/", page.format("<math><mi>x</mi><mo>=</mo><mn>2</mn></math> and <math/>"))])
+    want = "Before it.\n\nThe rest of the story."
+    assert found == {**{i: want for i in range(len(silent))}, 10: want,
+                     11: want.replace("it.", "x=2 and it.")}
