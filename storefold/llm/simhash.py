@@ -221,10 +221,13 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that with the smallest id.
 
-    A row without id goes by a hash of its text. All columns stay as they are.
+    Different texts may share an id: rows are told apart by id and a hash of the text.
+    A row without id goes by that hash alone. All columns stay as they are.
     """
     key = free_name(docs, "group_key")
-    keyed = docs.withColumn(key, F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)))
+    keyed = docs.withColumn(key, F.struct(
+        F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)).alias("id"),
+        F.xxhash64(text_col).alias("text")))
     groups = near_duplicates(keyed, key, text_col, shingle_words, max_bits)
     first = groups.where(F.col(key) == F.col("component")).select(key).distinct()
     return keyed.join(first, key, "left_semi").dropDuplicates([key]).drop(key)

@@ -74,3 +74,10 @@ def test_odd_documents(spark, documents):
     assert kept.schema == docs.schema
     assert near_duplicates(docs.limit(0)).count() == 0
     assert kept.where("doc_id is not null").count() <= 3 and kept.count() == 3
+
+
+def test_different_texts_with_one_id_both_count(spark, documents):
+    first, second = "a story about ships on the northern sea", "how to bake bread without any yeast"
+    docs = documents([(1, first), (5, first.upper()), (5, second), (5, second), (7, second)])
+    assert sorted((r["doc_id"], r["text"]) for r in one_per_group(docs).collect()) == [
+        (1, first), (5, second)]
