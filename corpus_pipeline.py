@@ -12,7 +12,7 @@ from storefold.llm.common import saved, table
 from storefold.llm.decontaminate import without_benchmark
 from storefold.llm.mixing import mix_documents
 from storefold.llm.quality import good_documents
-from storefold.llm.sharding import shard_rows
+from storefold.llm.sharding import sharded_documents
 from storefold.llm.simhash import one_per_group
 
 
@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document of the mix in one of eight shards of equal size."""
-    return shard_rows(docs)
+    return sharded_documents(docs)
 
 
 STAGES = [
@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Shard and slot of every document that the stages keep."""
+    """Every document that the stages keep, with its shard and slot."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefold.llm.common import numbered, saved, table
+from storefold.llm.common import free_name, numbered, saved, table
 
 SHARDS = 8
 ROUNDS = 4
@@ -81,15 +81,29 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
         *docs.columns, "shard", (F.col("row") - F.col("first_row")).alias("slot"))
 
 
-def text_facts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def text_facts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+               *kept: str) -> DataFrame:
     """(id, link, size, crc): equal texts share a link key; null counts as empty text.
 
-    Size is the number of UTF-8 bytes plus 1.
+    Size is the number of UTF-8 bytes plus 1. Columns ``kept`` are added as they are.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("link"),
                        (F.octet_length(text) + 1).cast("long").alias("size"),
-                       F.crc32(text).alias("crc"))
+                       F.crc32(text).alias("crc"), *kept)
+
+
+def sharded_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` in all their columns, with the ``shard`` and ``slot`` of every row.
+
+    Underscores are added to these names where ``docs`` already has them.
+    """
+    key = free_name(docs, "row_key")
+    # Written once, so that the keys of the rows stay the same.
+    keyed = saved(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    places = balanced_shards(saved(text_facts(keyed, id_col, text_col, key), "text-facts"))
+    return keyed.join(places.select(key, *[F.col(c).alias(free_name(docs, c))
+                                           for c in ("shard", "slot")]), key).drop(key)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

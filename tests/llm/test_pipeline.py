@@ -15,4 +15,8 @@ def test_stages_keep_their_promises(spark, odd):
         docs = after
         counts.append(docs.count())
     assert counts[0] > counts[1] > counts[2] >= counts[3] > 0
-    assert corpus_pipeline.deal_shards(spark, docs, odd).count() == counts[4]
+    dealt = saved(corpus_pipeline.deal_shards(spark, docs, odd), "stage")
+    assert dealt.columns == [*docs.columns, "shard", "slot"]
+    whole = dealt.drop("shard", "slot")
+    assert whole.exceptAll(docs).count() == 0 and whole.count() == counts[4]
+    assert dealt.select("shard", "slot").distinct().count() == counts[4]
