@@ -148,10 +148,13 @@ def manifest_path(root: str) -> str:
 
 
 def read_manifest(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
-    """Processed catalog file names: an optional base manifest plus names this lake recorded."""
-    recorded = read_or_empty(spark, manifest_path(root), schemas.SEEN_FILES)
-    return recorded if base is None else base.select("file_name", "processed_at").unionByName(
-        recorded)
+    """Processed catalog file names: an optional base manifest plus names this lake recorded.
+
+    ``pipeline_run_id`` is the run that read a file, if known.
+    """
+    recorded = read_or_empty(spark, manifest_path(root), schemas.FILE_MANIFEST)
+    return recorded if base is None else recorded.unionByName(
+        base.select("file_name", "processed_at"), allowMissingColumns=True)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -180,7 +183,8 @@ def read_new_files(catalog_files: DataFrame, root: str, now: dt.datetime,
     path = f"{root.rstrip('/')}/landed/catalog_rows/{uuid.uuid4().hex}"
     catalog_csv.incremental_file_ingest(catalog_files, manifest).write.parquet(path)
     names = catalog_csv.unseen_landings(catalog_files, manifest).select(
-        "file_name", F.lit(now).cast("timestamp").alias("processed_at"))
+        "file_name", F.lit(now).cast("timestamp").alias("processed_at"),
+        F.lit(None).cast("string").alias("pipeline_run_id"))
     names.write.mode("append").parquet(manifest_path(root))
     return spark.read.parquet(path)
 
@@ -194,19 +198,27 @@ def catalog_ingest_run(catalog_files: DataFrame, manifest: DataFrame, root: str,
                        keep_parsed: bool = False) -> SourceCounts:
     """New catalog files only: parse by header, check, land, then record them as processed.
 
+    A run that is repeated after more files have landed reads its own files again
+    with them, because it replaces all it had landed; it fails if one of them is
+    missing from ``catalog_files``. Without new files, everything stays as it is.
+
     Columns that a file's header lacks are reported per file under
     ``control/missing_columns``. The manifest is appended only after both writes succeeded, so a crash
     leaves the files unrecorded and the next run reads them again. With
     ``keep_parsed`` the parsed text rows (with landing time) are also kept
     under ``landed/supplier_catalog`` for audit and replay.
     """
-    spark = catalog_files.sparkSession
-    landings = catalog_csv.unseen_landings(catalog_files, manifest).persist(
+    own = F.col("pipeline_run_id").eqNullSafe(F.lit(run_id))
+    before = manifest.where(own).select("file_name").distinct()
+    landings = catalog_csv.unseen_landings(catalog_files, manifest.where(~own)).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        if landings.isEmpty():
-            # Nothing new, or a replay of files that are recorded: what has landed stays.
+        new = landings.join(before, "file_name", "left_anti")
+        if new.isEmpty():
             return SourceCounts("supplier_catalog", 0, 0, 0, 0)
+        gone = before.join(landings, "file_name", "left_anti").first()
+        if gone:
+            raise ValueError(f"Run {run_id} has read {gone['file_name']}, which has not been given again")
         if not dry_run:
             catalog_csv.missing_columns(landings).write.mode("overwrite").json(
                 header_report_path(root, load_day, run_id))
@@ -219,9 +231,9 @@ def catalog_ingest_run(catalog_files: DataFrame, manifest: DataFrame, root: str,
                             run_id, load_day, now, output_columns=CATALOG_OUTPUT,
                             dry_run=dry_run)
         if not dry_run:
-            processed = landings.select("file_name",
-                                        F.lit(now).cast("timestamp").alias("processed_at"))
-            processed.write.mode("append").parquet(manifest_path(root))
+            new.select("file_name", F.lit(now).cast("timestamp").alias("processed_at"),
+                       F.lit(run_id).alias("pipeline_run_id")) \
+                .write.mode("append").parquet(manifest_path(root))
         return counts
     finally:
         landings.unpersist()
@@ -267,7 +279,8 @@ def ingest_job(spark: SparkSession, inputs: dict[str, DataFrame], root: str, run
     """Daily ingestion over rates, orders, customers and the catalog, in that order.
 
     ``inputs`` holds ``rate_payloads``, ``order_changes``, ``customer_records`` and
-    ``catalog_files``. Any failure other than an unparseable payload fails the
+    ``catalog_files``. Customers land if an order names them; ``customer_keys``, if
+    given, holds the ids to go by instead. Any failure other than an unparseable payload fails the
     run; the audit row is appended either way.
     """
     started = dt.datetime.now(dt.timezone.utc)
@@ -279,8 +292,9 @@ def ingest_job(spark: SparkSession, inputs: dict[str, DataFrame], root: str, run
                                        dry_run))
         counts.append(orders_ingest_run(inputs["order_changes"], root, run_id, load_day, now,
                                         dry_run))
-        counts.append(customers_ingest_run(inputs["order_changes"], inputs["customer_records"],
-                                           root, run_id, load_day, now, dry_run))
+        counts.append(customers_ingest_run(inputs.get("customer_keys", inputs["order_changes"]),
+                                           inputs["customer_records"], root, run_id, load_day, now,
+                                           dry_run))
         manifest = read_manifest(spark, root, manifest_base)
         counts.append(catalog_ingest_run(inputs["catalog_files"], manifest, root, run_id,
                                          load_day, now, dry_run))

@@ -41,6 +41,8 @@ RATE_PAYLOADS = _struct("payload_id BIGINT, received_at TIMESTAMP, body STRING")
 CATALOG_FILES = _struct("file_name STRING, landed_at TIMESTAMP, content STRING")
 
 SEEN_FILES = _struct("file_name STRING, processed_at TIMESTAMP")
+# Files that this lake has processed, each with the run that did.
+FILE_MANIFEST = _struct("file_name STRING, processed_at TIMESTAMP, pipeline_run_id STRING")
 
 COUNTRY_REGIONS = _struct("country_code STRING, country_name STRING, region STRING")
 

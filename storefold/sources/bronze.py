@@ -68,13 +68,9 @@ def write_quarantine(envelopes: DataFrame, root: str, source: str, load_day: dt.
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(path)
-        return True
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return False
-        raise
+    """Whether there is a file or folder at ``path``; what lies below is not listed."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
 def read_run(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet"

@@ -5,6 +5,7 @@ import json
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from storefold import schemas
@@ -102,6 +103,23 @@ def test_catalog_run_reports_missing_columns_and_survives_a_replay(spark):
     assert spark.read.parquet(ingest.parsed_path(root, DAY, "r")).count() == 1
 
 
+def test_a_repeated_run_keeps_its_files_when_more_have_landed(spark):
+    root = fresh_folder(spark, "test")
+    first = files(spark, ("supplier_catalog_a.csv", 0, CSV.format(1)))
+    both = first.union(files(spark, ("supplier_catalog_b.csv", 1, CSV.format(2))))
+    run = lambda batch, run_id: ingest.catalog_ingest_run(batch, ingest.read_manifest(spark, root), root,
+                                                          run_id, DAY, NOW)
+    landed_ids = lambda run_id: sorted(r.product_id for r in spark.read.parquet(
+        bronze.run_folder(root, "bronze", "supplier_catalog", DAY, run_id)).collect())
+    run(first, "r")
+    assert run(both, "r").loaded == 2 and landed_ids("r") == [1, 2]
+    assert run(both, "r").extracted == 0 and landed_ids("r") == [1, 2]
+    assert run(both, "other").extracted == 0
+    with pytest.raises(ValueError, match="supplier_catalog_[ab].csv"):
+        run(files(spark, ("supplier_catalog_c.csv", 2, CSV.format(3))), "r")
+    assert landed_ids("r") == [1, 2]
+
+
 def test_streams_read_files_of_any_age(spark):
     root = fresh_folder(spark, "test")
     for i in (1, 2):
