@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefold.operators import analytics, contracts, datatests, marts, quality, reviews
+from storefold.operators import (analytics, contracts, datatests, forecast, insights, marts, quality,
+                                 reviews)
 from storefold.plans import ingest
 from storefold.plans.warehouse import SNAPSHOT_NOW, Warehouse
 from storefold.session import fresh_folder
@@ -381,3 +382,34 @@ def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
         .withColumnRenamed("landed_at", "arrived"),
     }
     return reviews.quarantine_report(checked)
+
+
+# -- insights ----------------------------------------------------------------------
+def order_rates_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Current orders priced with the last exchange rate known on their day."""
+    w = _w(spark, folder)
+    return insights.orders_at_last_rate(w.stg_orders, w.stg_exchange_rates, w.as_of)
+
+
+def also_bought(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products bought by the same customers, with confidence and lift."""
+    return insights.also_bought(_written(insights.baskets(_w(spark, folder).stg_orders), "baskets"))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who order again, and what they spend, per month after their first order."""
+    w = _w(spark, folder)
+    return insights.customer_retention(w.fact_orders, w.as_of)
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders and customers by month, store region and category, with all subtotals."""
+    w = _w(spark, folder)
+    return insights.revenue_cube(w.fact_orders, w.dim_products)
+
+
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily orders per category: the last four weeks with their forecast, and the next four."""
+    w = _w(spark, folder)
+    demand = _written(forecast.category_demand(w.stg_orders, w.dim_products), "category_demand")
+    return forecast.tested_forecast(demand, w.as_of)
