@@ -147,12 +147,18 @@ def swap_in(spark: SparkSession, table_path: str, work: str) -> list[dt.date]:
     """
     staged = spark.read.schema(schemas.FACT_ORDERS).parquet(f"{work}/content")
     write_fact(staged, table_path, only_days_present=True)
-    days = (spark.read.schema(f"{DAY} date").parquet(f"{work}/days")
-            .join(staged.select(DAY, F.lit(True).alias("filled")).distinct(), DAY, "left").collect())
-    for row in days:
-        if not row["filled"]:
-            _remove_partition(spark, table_path, row[DAY])
-    return [row[DAY] for row in days]
+    days = [row[DAY] for row in spark.read.schema(f"{DAY} date").parquet(f"{work}/days").collect()]
+    remove_empty_days(spark, table_path, work, days)
+    return days
+
+
+def remove_empty_days(spark: SparkSession, table_path: str, work: str, days: list[dt.date]) -> None:
+    """Remove those of a staged merge's days from a table that are left without orders."""
+    filled = {row[DAY] for row in spark.read.schema(schemas.FACT_ORDERS).parquet(f"{work}/content")
+              .select(DAY).distinct().collect()}
+    for day in days:
+        if day not in filled:
+            _remove_partition(spark, table_path, day)
 
 
 def apply_cdc_merge(spark: SparkSession, table_path: str, staging_path: str,

@@ -139,7 +139,9 @@ def revenue_cube(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     up per customer, so that the eight groupings work on few rows.
     """
     regions = F.array(*[F.lit(region) for _, region, _ in STORE_LOCATIONS])
-    region = F.coalesce(F.element_at(regions, store_bucket(F.col("store_key")) + 1), F.lit(UNKNOWN_REGION))
+    # A null index would pick some element.
+    region = F.when(F.col("store_key").isNull(), F.lit(UNKNOWN_REGION)).otherwise(
+        F.element_at(regions, store_bucket(F.col("store_key")) + 1))
     sums = [F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")]
     per_product = fact.groupBy(F.trunc("order_date", "month").alias("month"), region.alias("region"),
                                "product_id", "customer_id").agg(

@@ -13,7 +13,7 @@ from storefold import schemas
 from storefold.operators import analytics, datatests, incremental, marts, quality, staging
 from storefold.plans import ingest
 from storefold.plans.lake import LOAD_DAY, _inputs, _lake, reload_raw_tables
-from storefold.plans.warehouse import Warehouse
+from storefold.plans.warehouse import TESTED_MODELS, Warehouse
 from storefold.session import fresh_folder
 
 log = logging.getLogger(__name__)
@@ -231,13 +231,7 @@ def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     store each under ``dashboard/<name>``; returns (result, rows, path) per result."""
     w = Warehouse(spark, folder)
     root = _lake(spark)
-    marts_in = {}
-    for name in ["fact_orders", "dim_customers", "dim_products", "dim_date", "dim_currency",
-                 "stg_orders", "stg_customers", "stg_products", "stg_exchange_rates"]:
-        path = f"{root}/models/{name}"
-        getattr(w, name).write.mode("overwrite").parquet(path)
-        marts_in[name] = spark.read.parquet(path)
-    marts_in["raw_orders"] = w.order_changes
+    marts_in = {"raw_orders": w.order_changes, **w.store(f"{root}/models", *TESTED_MODELS)}
     out = []
     for name, query in DASHBOARD.items():
         path = f"{root}/dashboard/{name}"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storefold.operators import (analytics, contracts, datatests, forecast, insights, marts, quality,
                                  reviews)
 from storefold.plans import ingest
-from storefold.plans.warehouse import SNAPSHOT_NOW, Warehouse
+from storefold.plans.warehouse import SNAPSHOT_NOW, TESTED_MODELS, Warehouse
 from storefold.session import fresh_folder
 from storefold.sources import catalog_csv, rate_payloads
 from storefold.sources.tables import cdc_feed_scan as read_feed
@@ -326,8 +326,7 @@ def test_orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def test_suite(spark: SparkSession, folder: str) -> DataFrame:
     """All data tests; each model is built once and then read by its tests."""
-    return datatests.test_suite({name: _written(model, name)
-                                 for name, model in _w(spark, folder).models().items()})
+    return datatests.test_suite(_w(spark, folder).store(fresh_folder(spark, "models"), *TESTED_MODELS))
 
 
 # -- reviews -----------------------------------------------------------------------

@@ -14,7 +14,7 @@ from storefold.plans import ingest
 from storefold.plans.warehouse import SNAPSHOT_NOW, Warehouse
 from storefold.session import fresh_folder
 from storefold.sources import bronze, catalog_csv
-from storefold.streaming import ingest_streams
+from storefold.streaming import ingest_streams, sales_board
 
 LOAD_DAY = SNAPSHOT_NOW.date()
 CUT = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
@@ -71,3 +71,21 @@ def catalog_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").parquet(
         f"{root}/landed/supplier_catalog").select(*catalog_csv.EXPECTED_COLUMNS, "source_file",
                                                    "landed_at")
+
+
+def sales_board_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales board after both feeds have streamed in, with a restart halfway.
+
+    The first half of the orders comes before most exchange rates.
+    """
+    w = Warehouse(spark, folder)
+    landing, root, ckpt = _folders(spark)
+    early = F.coalesce(F.col("updated_at") < F.lit(CUT).cast("timestamp"), F.lit(False))
+    old_rates = F.col("rate_date") < F.lit("2025-01-01")
+    for orders, rates in ((w.order_changes.where(early), w.fx_rates.where(old_rates)),
+                          (w.order_changes.where(~early), w.fx_rates.where(~old_rates))):
+        orders.coalesce(2).write.mode("append").parquet(f"{landing}/orders")
+        rates.coalesce(1).write.mode("append").parquet(f"{landing}/rates")
+        _run(lambda: sales_board.sales_board_stream(spark, f"{landing}/orders", f"{landing}/rates", root,
+                                                    ckpt, w.as_of))
+    return sales_board.read_board(spark, root)

@@ -24,6 +24,9 @@ SNAPSHOT_DAY = dt.date(2026, 11, 30)
 SNAPSHOT_NOW = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 # Run id stamped on rows this package loads when the caller names no run.
 DEFAULT_RUN_ID = "storefold-run"
+# Staged tables come first, so that the others can be built from them.
+TESTED_MODELS = ["stg_orders", "stg_exchange_rates", "stg_customers", "stg_products", "fact_orders",
+                 "dim_customers", "dim_products", "dim_date", "dim_currency", "dim_store"]
 
 
 class Warehouse:
@@ -121,8 +124,18 @@ class Warehouse:
     def dim_date(self) -> DataFrame:
         return marts.dim_date(self.spark)
 
+    def store(self, root: str, *names: str) -> dict[str, DataFrame]:
+        """Write models below ``root``, in the order given, and read them back.
+
+        Models that come later are built from those already written, not from the raw
+        inputs again.
+        """
+        for name in names:
+            model = getattr(self, name)
+            model.write.mode("overwrite").parquet(f"{root}/{name}")
+            setattr(self, name, self.spark.read.schema(model.schema).parquet(f"{root}/{name}"))
+        return {name: getattr(self, name) for name in names}
+
     def models(self) -> dict[str, DataFrame]:
         """The models the data tests run over."""
-        return {name: getattr(self, name) for name in [
-            "stg_orders", "stg_customers", "stg_exchange_rates", "stg_products", "fact_orders",
-            "dim_customers", "dim_products", "dim_date", "dim_currency", "dim_store"]}
+        return {name: getattr(self, name) for name in TESTED_MODELS}
