@@ -1,12 +1,13 @@
 """Document quality by weak supervision.
 
 A set of simple rules looks at each document. Every rule votes good or bad, or
-abstains where it cannot tell. A document is taken to be sound or to have one main
-fault, which sets off the rule for that fault and perhaps others. Nobody labels
-documents: expectation-maximisation over the votes of the whole collection
-estimates how common each fault is, how reliably its rule notices it and how often
-each rule objects to sound documents. This gives the probability that a document
-is sound, and documents are kept by that instead of having to pass every rule.
+abstains where it cannot tell. Their bounds lie within ordinary text, so each of them
+objects to some sound documents as well. Nobody labels documents:
+expectation-maximisation over the votes of the whole collection estimates how many
+documents are sound, and how often each rule objects to sound and to bad ones. This
+gives the probability that a document is sound. Documents are kept by that instead of
+having to pass every rule: an objection of an unreliable rule counts for little, and
+reliable ones, or several together, decide.
 """
 
 from __future__ import annotations
@@ -27,15 +28,11 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 # A document stays if it is sound with at least this probability.
 KEEP_FROM = 0.5
-# Starting values: most documents are sound; a rule that speaks notices its own
-# fault, objects to few documents with another one and to hardly any sound one.
+# Starting values: most documents are sound, and rules object to few of them, but to
+# every other bad one.
 SHARE_SOUND = 0.9
-NOTICES = 0.9
-STRAY = 0.02
-FALSE_ALARM = 0.005
-# The bounds of the rules lie far outside ordinary text, so that none objects to
-# more sound documents than this.
-MOST_FALSE_ALARMS = 0.01
+OBJECTS_TO_SOUND = 0.05
+OBJECTS_TO_BAD = 0.5
 # The starting values count as this many votes.
 TRUST = 10
 
@@ -107,65 +104,53 @@ def _vote(good: Column, bad: Column) -> Column:
 
 def rules() -> dict[str, Column]:
     """Votes by rule: 1 good, -1 bad, 0 abstains."""
-    words = F.greatest(F.col("n_words"), F.lit(1))
-    lines = F.greatest(F.col("n_lines"), F.lit(1))
+    n = F.col("n_words")
+    words = F.greatest(n, F.lit(1))
     word_length = F.col("word_chars") / words
     symbols = F.col("n_symbols") / words
     repeats = F.col("n_repeat_words") / words
-    dup_lines = F.col("n_dup_lines") / lines
+    dup_lines = F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))
+    several_lines = F.col("n_lines") > 4
     capitals = F.col("n_capitals") / words
     shouts = F.col("n_shouts") / words
-    long_enough = F.col("n_words") >= 50
+    line_length = words / F.greatest("n_lines", F.lit(1))
     # Longer texts use fewer new words; the square root follows that closely.
-    variety = F.col("n_distinct") / F.sqrt(words)
+    variety = F.col("n_distinct") / F.least(words, 10 * F.sqrt(words))
     return {
-        "length": _vote(long_enough, F.col("n_words") < MIN_WORDS),
-        "word_length": _vote(word_length.between(3, 9), (word_length < 2) | (word_length > 14)),
-        "symbols": _vote(symbols < 0.03, symbols > 0.1),
-        "repeats": _vote(repeats < 0.1, repeats > 0.3),
-        "dup_lines": _vote((dup_lines < 0.1) & (F.col("n_lines") > 4),
-                           (dup_lines > 0.3) & (F.col("n_lines") > 4)),
-        "capitals": _vote(capitals < 0.5, capitals > 1.5),
-        "shouts": _vote(shouts < 0.05, shouts > 0.2),
-        "variety": _vote(long_enough & (variety > 3), long_enough & (variety < 1.5)),
+        "length": _vote(n >= 80, n < 50),
+        "word_length": _vote(word_length.between(4.6, 5.7), ~word_length.between(4.4, 6)),
+        "symbols": _vote(symbols < 0.01, symbols > 0.05),
+        "repeats": _vote(repeats < 0.02, repeats > 0.1),
+        "dup_lines": _vote(several_lines & (dup_lines == 0), several_lines & (dup_lines > 0.1)),
+        "capitals": _vote(capitals.between(0.05, 0.11), ~capitals.between(0.04, 0.13)),
+        "shouts": _vote(shouts < 0.01, shouts > 0.05),
+        "variety": _vote(variety > 0.7, variety < 0.5),
+        "line_length": _vote(line_length.between(15, 70), ~line_length.between(10, 100)),
     }
 
 
 class VoteModel(NamedTuple):
-    """Shares of sound documents and of each fault, and how rules take them.
-
-    ``objects[k][r]`` is the chance that rule r, if it votes, votes bad: on sound
-    documents (k = 0), or on those whose main fault is that of rule k - 1.
-    """
-    share: np.ndarray
+    """Share of sound documents, and how often each rule that votes objects to sound and to bad ones."""
+    sound: float
     objects: np.ndarray
 
-    def classes(self, pattern: np.ndarray) -> np.ndarray:
-        """Probabilities of sound and of each fault, for rows of votes."""
-        score = ((pattern == -1) @ np.log(self.objects).T
-                 + (pattern == 1) @ np.log1p(-self.objects).T + np.log(self.share))
-        odds = np.exp(score - score.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+    def quality(self, pattern: np.ndarray) -> np.ndarray:
+        """Probability that a document is sound, for rows of votes."""
+        score = ((pattern == -1) @ np.log(self.objects).T + (pattern == 1) @ np.log1p(-self.objects).T
+                 + np.log([self.sound, 1 - self.sound]))
+        return 1 / (1 + np.exp(np.minimum(score[:, 1] - score[:, 0], 700)))
 
 
 def fit_votes(pattern: np.ndarray, count: np.ndarray, rounds: int = 500) -> VoteModel:
-    """Expectation-maximisation over distinct vote patterns and how often each occurs.
-
-    A rule always notices at least half of the documents with its own fault.
-    """
-    n = pattern.shape[1]
-    own = (np.arange(1, n + 1), np.arange(n))
-    start = np.full((n + 1, n), STRAY)
-    start[0], start[own] = FALSE_ALARM, NOTICES
-    prior = np.r_[SHARE_SOUND, np.full(n, (1 - SHARE_SOUND) / n)]
-    model = VoteModel(prior, start)
+    """Expectation-maximisation over distinct vote patterns and how often each occurs."""
+    start = np.repeat([[OBJECTS_TO_SOUND], [OBJECTS_TO_BAD]], pattern.shape[1], axis=1)
+    model = VoteModel(SHARE_SOUND, start)
     for _ in range(rounds):
-        weight = model.classes(pattern).T * count
+        sound = model.quality(pattern)
+        weight = np.stack([sound, 1 - sound]) * count
         bad, good = weight @ (pattern == -1), weight @ (pattern == 1)
-        objects = (bad + TRUST * start) / (bad + good + TRUST)
-        objects[own] = np.maximum(objects[own], 0.5)
-        objects[0] = np.minimum(objects[0], MOST_FALSE_ALARMS)
-        newer = VoteModel((weight.sum(axis=1) + TRUST * prior) / (count.sum() + TRUST), objects)
+        newer = VoteModel((weight[0].sum() + TRUST * SHARE_SOUND) / (count.sum() + TRUST),
+                          (bad + TRUST * start) / (bad + good + TRUST))
         settled = np.allclose(newer.objects, model.objects, atol=1e-9)
         model = newer
         if settled:
@@ -179,17 +164,19 @@ def with_verdict(figures: DataFrame, votes: Mapping[str, Column] | None = None,
 
     Needs the columns of ``document_figures``. The votes of all documents are
     counted by pattern; there are at most 3 to the power of the number of rules
-    patterns, whatever the number of documents. An empty table stays empty.
+    patterns, whatever the number of documents. Those that fail the fixed limits are
+    judged by these alone, so the rules' reliability is learned from the others. An
+    empty table stays empty.
     """
     votes = dict(votes or rules())
     cast = F.array(*[v.cast("int") for v in votes.values()])
     pattern_col = free_name(figures, "vote_pattern")
     voted = figures.withColumn(pattern_col, cast)
-    counts = voted.groupBy(pattern_col).count().collect()
+    counts = voted.groupBy(pattern_col).agg(F.count_if(~base_failed())).collect()
     patterns = np.array([r[0] for r in counts], np.int64).reshape(-1, len(votes))
     model = fit_votes(patterns, np.array([r[1] for r in counts], float))
     known = figures.sparkSession.createDataFrame(
-        [(p, q) for p, q in zip(patterns.tolist(), model.classes(patterns)[:, 0].tolist())],
+        [(p, q) for p, q in zip(patterns.tolist(), model.quality(patterns).tolist())],
         f"{pattern_col} array<int>, quality double")
     return (voted.join(F.broadcast(known), pattern_col, "left").drop(pattern_col)
             .withColumn("base_failed", base_failed())

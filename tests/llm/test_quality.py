@@ -2,9 +2,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from storefold.llm.quality import good_documents, judge_documents, text_figures
+from storefold.llm.common import table
+from storefold.llm.quality import (VoteModel, base_failed, fit_votes, good_documents, judge_documents,
+                                   rules, text_figures)
 
 
 def slow_figures(text):
@@ -45,3 +49,34 @@ def test_sound_documents_stay_and_junk_goes(spark, documents):
     kept = good_documents(docs)
     assert kept.dtypes == docs.dtypes and kept.count() == 401
     assert good_documents(docs.limit(0)).count() == 0
+
+
+def test_reliable_rules_outweigh_unreliable_ones():
+    """Votes drawn from a known model: two rules see most bad documents, the others know little."""
+    draw = np.random.default_rng(1)
+    bad = draw.random(20_000) < 0.1
+    truth = np.array([[0.01, 0.02, 0.15, 0.1, 0.2], [0.9, 0.85, 0.2, 0.15, 0.3]])
+    votes = (np.where(draw.random((len(bad), 5)) < truth[bad.astype(int)], -1, 1)
+             * (draw.random((len(bad), 5)) < 0.9))
+    patterns, row, count = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    model = fit_votes(patterns, count)
+    assert model.sound == pytest.approx(0.9, abs=0.02)
+    assert np.abs(model.objects - truth).max() < 0.05
+
+    def share_right(by):
+        return ((by.quality(patterns)[row.ravel()] < 0.5) == bad).mean()
+    # No verdict from these votes can beat the one of the model that they were drawn from.
+    assert share_right(model) > share_right(VoteModel(0.9, truth)) - 0.002
+    assert share_right(model) > 0.95 > 0.7 > ((votes == -1).any(axis=1) == bad).mean()
+
+
+def test_verdicts_agree_with_labels_better_than_passing_every_rule(spark, sf001):
+    docs, labels = (table(spark, sf001, name) for name in ("documents", "labels"))
+    no_objection = F.forall(F.array(*[v.cast("int") for v in rules().values()]), lambda v: v >= 0)
+    judged = judge_documents(docs).withColumn("strict", no_objection & ~base_failed()).join(labels, "doc_id")
+    known = judged.where(~F.col("base_failed")).select(
+        labels["quality"], "kept", "strict").collect()
+    right = sum(bool(r[0]) == r.kept for r in known)
+    assert right > 0.97 * len(known) and right > sum(bool(r[0]) == r.strict for r in known)
+    # One objection does not drop a document.
+    assert any(r.kept and not r.strict for r in known)
