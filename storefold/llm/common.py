@@ -67,7 +67,7 @@ def map_texts(df: DataFrame, text_col: str,
     return df.mapInArrow(run, T.StructType([*kept, *added]))
 
 
-def numbered(df: DataFrame, order: Sequence[str], sums: Sequence[str], purpose: str,
+def numbered(df: DataFrame, order: Sequence[Column | str], sums: Sequence[str], purpose: str,
              row: str = "row") -> DataFrame:
     """Number the rows from 0 in a global order, and add running totals.
 

@@ -2,7 +2,7 @@ import zlib
 
 from pyspark.sql import functions as F
 
-from storefold.llm.sharding import shard_rows
+from storefold.llm.sharding import balanced_shards, shard_rows, text_facts
 
 
 def test_shards_are_even_gapless_and_keep_equal_texts_together(spark, documents):
@@ -40,6 +40,18 @@ def test_small_groups_stay_whole_beside_a_large_one(spark, documents):
     assert sum(len(h) > 1 for h in homes.values()) <= 7
 
 
+def test_more_rounds_bring_more_neighbours_together(spark, documents):
+    facts = text_facts(documents([(i, f"group {i % 300:03}" if i < 1500 else f"single {i}")
+                                  for i in range(3000)]))
+    split = []
+    for rounds in (0, 1, 8):
+        found = balanced_shards(facts, rounds=rounds)
+        sizes = [r[1] for r in found.groupBy("shard").agg(F.sum("size")).collect()]
+        assert len(sizes) == 8 and max(sizes) - min(sizes) <= 30
+        split.append(found.groupBy("link").agg(F.count_distinct("shard").alias("n")).where("n > 1").count())
+    assert split[0] > 250 > split[1] and split[2] == 0
+
+
 def test_odd_rows(spark, documents):
     docs = documents([(1, None), (1, None), (None, ""), (None, "ä")]).withColumn("shard", F.lit("x"))
     found = shard_rows(docs).collect()
