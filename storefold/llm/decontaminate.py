@@ -33,8 +33,12 @@ SIMILARITY = 0.8
 # Benchmark text that goes to the tasks at once.
 BLOCK_BYTES = 4 << 20
 
+# Pairs of equal seeds that are looked at together; repetitive texts have very many.
+PAIRS = 1 << 20
+
 _PUNCTUATION = string.punctuation.encode()
 _FILTER_BITS = 20
+_HALF = np.uint64(32)
 
 
 class Passage(NamedTuple):
@@ -63,6 +67,15 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return out
 
 
+def _seeds_before(seeds: np.ndarray, start: int) -> np.ndarray:
+    """Upper half of the seed before each one; ``start`` stands before the first."""
+    return np.r_[np.full(min(1, len(seeds)), start, np.uint64), seeds[:-1] >> _HALF]
+
+
+def _with_seed_before(rank: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return rank.astype(np.uint64) << _HALF | before
+
+
 def _whole_item_masks(n_words: int, similarity: float) -> list[str]:
     """Masks as long as a short item; one of them skips all words that may be changed."""
     changed = n_words - math.ceil(n_words * similarity - 1e-9)
@@ -91,24 +104,39 @@ class SeedIndex:
             owner = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
             place = np.concatenate([np.arange(len(s)) for s in seeds] or [np.zeros(0, int)])
             values = np.concatenate(seeds or [np.zeros(0, np.uint64)])
-            order = np.argsort(values, kind="stable")
             known = np.zeros(1 << _FILTER_BITS, bool)
             known[values >> np.uint64(64 - _FILTER_BITS)] = True
-            self.tables.append((mask, values[order], owner[order], place[order], known))
+            distinct, rank = np.unique(values, return_inverse=True)
+            keys = _with_seed_before(rank, np.concatenate([_seeds_before(s, 0) for s in seeds] or [values]))
+            order = np.argsort(keys, kind="stable")
+            self.tables.append((mask, distinct, keys[order], owner[order], place[order], known))
 
     def _hits(self, words: np.ndarray) -> list[tuple[int, int]]:
         """Distinct (item, shift) with a seed in common; shift is where the item would begin."""
-        found = set()
-        for mask, values, owner, place, known in self.tables:
+        found = [np.zeros(0, np.int64)]
+        # Items and shifts share one number; no shift goes further back than the longest item.
+        back = max(map(len, self.items), default=0)
+        span = back + len(words) + 1
+        for mask, distinct, keys, owner, place, known in self.tables:
             seeds = _seeds(words, mask)
             at = np.flatnonzero(known[seeds >> np.uint64(64 - _FILTER_BITS)])
-            if len(at):
-                first = np.searchsorted(values, seeds[at], "left")
-                width = np.searchsorted(values, seeds[at], "right") - first
-                which = np.repeat(first - np.r_[0, np.cumsum(width)[:-1]], width) + np.arange(width.sum())
-                found.update(zip(owner[which].tolist(),
-                                 (np.repeat(at, width) - place[which]).tolist()))
-        return sorted(found)
+            rank = np.searchsorted(distinct, seeds[at])
+            there = rank < len(distinct)
+            there[there] = distinct[rank[there]] == seeds[at[there]]
+            at, rank = at[there], rank[there]
+            # Where the seeds before are equal, too, they give the same shift.
+            same = _with_seed_before(rank, _seeds_before(seeds, 1)[at])
+            first, skip_from, skip_to, end = (np.searchsorted(keys, k, side) for k, side in (
+                (rank.astype(np.uint64) << _HALF, "left"), (same, "left"), (same, "right"),
+                ((rank + 1).astype(np.uint64) << _HALF, "left")))
+            ends = np.cumsum(end - first - (skip_to - skip_from))
+            for begin in range(0, int(ends[-1]) if len(at) else 0, PAIRS):
+                pair = np.arange(begin, min(begin + PAIRS, ends[-1]))
+                hit = np.searchsorted(ends, pair, "right")
+                which = first[hit] + pair - np.r_[0, ends][hit]
+                which += np.where(which >= skip_from[hit], (skip_to - skip_from)[hit], 0)
+                found.append(np.unique(owner[which] * span + at[hit] - place[which] + back))
+        return [(int(k // span), int(k % span) - back) for k in np.unique(np.concatenate(found))]
 
     def _compare(self, words: np.ndarray, item: int, shift: int) -> Passage | None:
         """The longest stretch, in this alignment, that is similar enough."""
@@ -129,9 +157,16 @@ class SeedIndex:
         """The longest passage of each item that the text repeats."""
         words = _word_hashes(text) if text else np.zeros(0, np.uint64)
         best: dict[int, Passage] = {}
+        # Repetitive texts lay the same words beside an item again and again.
+        seen = set()
         for item, shift in self._hits(words):
             if item in best and best[item].n_equal == len(self.items[item]):
                 continue
+            beside = (item, min(shift, 0),
+                      hash(words[max(0, shift):shift + len(self.items[item])].tobytes()))
+            if beside in seen:
+                continue
+            seen.add(beside)
             passage = self._compare(words, item, shift)
             if passage and (item not in best or passage.n_equal > best[item].n_equal):
                 best[item] = passage
@@ -139,13 +174,13 @@ class SeedIndex:
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str, block_bytes: int):
-    """The benchmark as lists of (id, text), each of about ``block_bytes`` at most."""
+    """The benchmark as ids (an Arrow array) and texts, each time about ``block_bytes`` at most."""
     items = benchmark.select(F.col(id_col).alias("id"), F.encode(text_col, "UTF-8").alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = 1 + total // block_bytes
     for block in range(n):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == block).collect()
-        yield [r["id"] for r in part], [bytes(r["text"] or b"") for r in part]
+        part = items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == block).toArrow()
+        yield part["id"].combine_chunks(), [t or b"" for t in part["text"].to_pylist()]
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
@@ -172,7 +207,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                         for p in index.search(t)]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array([k for k, _ in rows], pa.int64())),
-                    pa.array([names[p.item] for _, p in rows]).cast(pa.int64()),
+                    names.take(pa.array([p.item for _, p in rows], pa.int64())),
                     *[pa.array([p[i] for _, p in rows], pa.int64()) for i in (1, 2, 3)],
                 ], names=[id_col, item_col, "start", "n_words", "n_equal"])
 
@@ -183,7 +218,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                       block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` without the rows that repeat a benchmark passage, in all their columns."""
+    """``docs`` without the rows that repeat a benchmark passage, in all their columns.
+
+    Only passages of ``MIN_WORDS`` words or more count: shorter items, such as a single
+    word, turn up in many documents by chance. Null and blank texts stay.
+    """
     spot = docs.columns.index(text_col)
     for _, texts in _blocks(benchmark, "text", "text", block_bytes):
         shared = docs.sparkSession.sparkContext.broadcast(texts)
@@ -191,9 +230,9 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
         def run(batches, shared=shared):
             index = SeedIndex(shared.value)
             for batch in batches:
-                yield batch.filter(pa.array([not index.search(t) for t in
-                                             batch.column(spot).cast(pa.binary()).to_pylist()],
-                                            pa.bool_()))
+                yield batch.filter(pa.array(
+                    [all(p.n_words < MIN_WORDS for p in index.search(t))
+                     for t in batch.column(spot).cast(pa.binary()).to_pylist()], pa.bool_()))
 
         docs = docs.mapInArrow(run, docs.schema)
     return docs

@@ -38,7 +38,7 @@ VOID = frozenset("area base col embed hr img input link meta param source track
 SILENT_TAGS = frozenset("svg object select noscript template".split())
 _SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/$""")
 # Within these tags, or names in class, id or role, lies no article text.
-ASIDE_TAGS = frozenset("nav header footer aside form button dialog menu head".split())
+ASIDE_TAGS = frozenset("nav header footer aside button dialog menu head".split())
 ASIDE_NAMES = frozenset("""ad ads adv advert adverts advertisement advertising banner sponsor sponsored
 promo promotion nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar side
 aside comment comments respond disqus reply replies cookie cookies consent notice notices alert popup
@@ -57,9 +57,10 @@ _CELLS = frozenset("td th mtr mtd annotation annotation-xml".split())
 
 
 class Named(NamedTuple):
-    """An element whose names speak of surroundings; ``number`` tells those of a page apart."""
+    """A form or an element whose names speak of surroundings; ``number`` tells those of a page apart."""
     number: int
-    comments: bool
+    comments: bool = False
+    form: bool = False
 
 
 class Main(NamedTuple):
@@ -83,6 +84,7 @@ class Block(NamedTuple):
     path: str
     text: str
     linked: int
+    heading: bool = False
 
 
 def _element(tag: str, rest: str, parent: Element, number: int) -> Element:
@@ -90,14 +92,17 @@ def _element(tag: str, rest: str, parent: Element, number: int) -> Element:
     words = sorted({re.sub(r"\d+", "", n) for n in names.split()} - {""})
     parts = {w for n in words for w in re.split(r"[-_]+", _MENTION.split(n, maxsplit=1)[0])}
     named, mains = parent.named, parent.mains
+    # The header of an article holds its title; only those of pages are surroundings.
+    title = tag == "header" and any(not m.is_main for m in mains)
+    parts -= {"header"} if title else set()
     if tag in MAIN_TAGS:
         # Single comments are often articles, too.
         mains += () if parts & COMMENT_NAMES else (Main(number, tag == "main", named),)
     # Names on the outermost elements describe the page, not a part of it.
-    elif tag not in ("html", "body") and parts & ASIDE_NAMES:
-        named += (Named(number, bool(parts & COMMENT_NAMES)),)
+    elif tag == "form" or tag not in ("html", "body") and parts & ASIDE_NAMES:
+        named += (Named(number, bool(parts & COMMENT_NAMES), tag == "form"),)
     return Element(tag, "/".join([parent.path, ".".join([tag, *words])]),
-                   parent.aside or tag in ASIDE_TAGS, named, mains)
+                   parent.aside or tag in ASIDE_TAGS and not title, named, mains)
 
 
 def _running(block: Block) -> int:
@@ -110,6 +115,7 @@ def _without_surroundings(found: list[tuple[Element, Block]]) -> list[Block]:
     The main part of a page is its main element, or else its longest article, or else all.
     Names don't count on an element around the main part or around most of the running text
     in it: they describe a layout. An advert longer than a short article stays outside.
+    A form is surroundings, too, unless it holds nearly the whole page.
     """
     if not any(e.named for e, _ in found):
         return [b for _, b in found]
@@ -125,7 +131,7 @@ def _without_surroundings(found: list[tuple[Element, Block]]) -> list[Block]:
     for element, block in own or inside:
         for named in (None, *element.named):
             held[named] += _running(block)
-    layout.update(n for n in held if 2 * held[n] > held[None])
+    layout.update(n for n in held if held[n] > held[None] * (0.9 if n and n.form else 0.5))
     return [b for e, b in found if layout.issuperset(e.named)]
 
 
@@ -145,7 +151,7 @@ def page_blocks(page: str) -> list[Block]:
             if words:
                 top = stack[-1]
                 holder = stack[-2] if top.tag in TEXT_TAGS and len(stack) > 1 else top
-                found.append((top, Block(holder.path, words, linked)))
+                found.append((top, Block(holder.path, words, linked, top.tag in HEADINGS)))
         text.clear()
         linked = 0
 
@@ -191,9 +197,33 @@ def page_blocks(page: str) -> list[Block]:
     return _without_surroundings(found)
 
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote tr caption figcaption address summary".split())
 
 
+def _below(block: Block, path: str) -> bool:
+    return f"{block.path}/".startswith(f"{path}/")
+
+
+def _with_title_and_sources(blocks: list[Block], path: str) -> str:
+    """The widest container around ``path`` whose further links belong to the article.
+
+    These are a linked title before the text, and sources after it. Links of one or two
+    words are a menu.
+    """
+    first = next(i for i, b in enumerate(blocks) if _below(b, path))
+    wider = path
+    while wider.count("/") > 1:
+        wider = wider.rpartition("/")[0]
+        added = [(i, b) for i, b in enumerate(blocks) if _below(b, wider) and not _below(b, path)]
+        if not all(2 * b.linked <= len(b.text)
+                   or (b.heading if i < first else not b.heading and b.text.count(" ") > 1)
+                   for i, b in added):
+            break
+        path = wider if added else path
+    return path
+
+
 def best_path(blocks: list[Block]) -> tuple[str, float]:
     """The container with most running text below it, and its score; links count against it."""
     scores: dict[str, float] = {}
@@ -203,16 +233,18 @@ def best_path(blocks: list[Block]) -> tuple[str, float]:
             path = "/".join(parts[:depth + 1])
             main = parts[depth].split(".")[0] in MAIN_TAGS
             scores[path] = scores.get(path, 0) + gain * (1.5 if main else 1)
-    return max(((p, s) for p, s in scores.items()), key=lambda x: (x[1], len(x[0]), x[0]),
-               default=("", 0.0))
+    if not scores:
+        return "", 0.0
+    path, score = max(scores.items(), key=lambda x: (x[1], len(x[0]), x[0]))
+    return _with_title_and_sources(blocks, path), score
 
 
 def text_below(blocks: list[Block], path: str | None) -> str:
     """Text of the blocks whose container lies on ``path``, with a blank line between them."""
-    inside = [b.text for b in blocks if path and f"{b.path}/".startswith(f"{path}/")]
+    inside = [b.text for b in blocks if path and _below(b, path)]
     if not inside and blocks:
         own = best_path(blocks)[0]
-        inside = [b.text for b in blocks if f"{b.path}/".startswith(f"{own}/")]
+        inside = [b.text for b in blocks if _below(b, own)]
     return "\n\n".join(inside)
 
 

@@ -1,4 +1,5 @@
 import random
+import resource
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -42,3 +43,47 @@ def test_finds_passages_with_changed_words_and_nothing_else(spark, documents):
         assert {r["doc_id"] for r in clean.collect()} == {*range(100), 900, 901}
     assert benchmark_passages(docs.limit(0), benchmark).count() == 0
     assert without_benchmark(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_finds_what_a_comparison_of_all_alignments_finds():
+    draw = random.Random(8)
+    words = lambda n: [draw.choice("abcd") for _ in range(n)]
+    items = [words(draw.randrange(13, 30)) for _ in range(20)]
+    index, hits = SeedIndex([" ".join(i).encode() for i in items]), 0
+
+    def similar(text, item):
+        for shift in range(13 - len(item), len(text) - 12):
+            equal = [a == b for a, b in zip(text[max(0, shift):], item[max(0, -shift):])]
+            if any(5 * sum(equal[i:j]) >= 4 * (j - i) for j in range(13, len(equal) + 1)
+                   for i in range(j - 12)):
+                return True
+        return False
+
+    for _ in range(60):
+        text = words(40)
+        if draw.random() < 0.5:
+            copy = list(draw.choice(items))
+            for _ in range(4):
+                copy[draw.randrange(len(copy))] = "d"
+            text[10:10 + len(copy)] = copy
+        want = {i for i, item in enumerate(items) if similar(text, item)}
+        assert {p.item for p in index.search(" ".join(text).encode())} == want
+        hits += len(want)
+    assert hits > 20
+
+
+def test_a_very_long_repetitive_text_needs_little_memory():
+    index = SeedIndex([b"same " * 200, b"same " * 150 + b"other"])
+    text = b"same " * 1_000_000
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    found = index.search(text)
+    assert [p.item for p in found] == [0, 1]
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 1 << 20
+
+
+def test_short_items_are_reported_but_drop_no_document(spark, documents):
+    benchmark = spark.createDataFrame([("q1", "yes"), ("q2", " ".join(map(str, range(20))))],
+                                      "item_id string, text string")
+    docs = documents([(1, "yes it is"), (2, " ".join(map(str, range(30)))), (3, None)])
+    assert {(r[0], r[1]) for r in benchmark_passages(docs, benchmark).collect()} == {(1, "q1"), (2, "q2")}
+    assert {r[0] for r in without_benchmark(docs, benchmark).collect()} == {1, 3}

@@ -70,3 +70,21 @@ def test_silent_elements_end_with_their_parent(spark):
     want = "Before it.\n\nThe rest of the story."
     assert found == {**{i: want for i in range(len(silent))}, 10: want,
                      11: want.replace("it.", "x=2 and it.")}
+
+
+def test_titles_sources_and_forms_around_the_page(spark):
+    story = "<p>A story that goes on for a while.</p><p>And then it comes to an end.</p>"
+    text = "A story that goes on for a while.\n\nAnd then it comes to an end."
+    menu = "<div><a href=/>Home</a> <a href=/a>About</a></div>"
+    sources = "<ul><li><a href=/1>A report on long stories</a></li><li><a href=/2>How stories end</a></li></ul>"
+    pages = [
+        f"<body>{menu}<div class=post><h1><a href=/x>The title</a></h1><div class=entry>{story}</div></div></body>",
+        f"<body><form id=all><div>{story}</div><input name=q></form></body>",
+        f"<body>{menu}<div class=page><div class=text>{story}</div><div class=sources>{sources}</div></div></body>",
+        f"<header>Site</header><article><header class=entry-header><h1>The title</h1></header>{story}</article>",
+        f"<div>{story}</div><form><p>Your name and your message to us</p></form>",
+        f"<div><div class=a>{story}</div><div class=b><h3><a href=/y>Quite another story</a></h3></div></div>",
+    ]
+    found = texts(spark, [(i, f"http://host{i}/", p) for i, p in enumerate(pages)])
+    assert found == {0: f"The title\n\n{text}", 1: text, 3: f"The title\n\n{text}", 4: text, 5: text,
+                     2: f"{text}\n\nA report on long stories\n\nHow stories end"}
