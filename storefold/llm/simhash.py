@@ -27,6 +27,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storefold.llm.common import free_name, map_texts, saved, table
 from storefold.llm.components import connected_components
@@ -222,11 +223,13 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """``docs`` with one row of each near-duplicate group: that with the smallest id.
 
     Different texts may share an id: rows are told apart by id and a hash of the text.
-    A row without id goes by that hash alone. All columns stay as they are.
+    A row without id goes by that hash alone. Ids are whole numbers or text. All columns
+    stay as they are.
     """
     key = free_name(docs, "group_key")
+    kind = "long" if isinstance(docs.schema[id_col].dataType, T.IntegralType) else "string"
     keyed = docs.withColumn(key, F.struct(
-        F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)).alias("id"),
+        F.coalesce(F.col(id_col).cast(kind), F.xxhash64(text_col).cast(kind)).alias("id"),
         F.xxhash64(text_col).alias("text")))
     groups = near_duplicates(keyed, key, text_col, shingle_words, max_bits)
     first = groups.where(F.col(key) == F.col("component")).select(key).distinct()

@@ -81,3 +81,11 @@ def test_different_texts_with_one_id_both_count(spark, documents):
     docs = documents([(1, first), (5, first.upper()), (5, second), (5, second), (7, second)])
     assert sorted((r["doc_id"], r["text"]) for r in one_per_group(docs).collect()) == [
         (1, first), (5, second)]
+
+
+def test_one_per_group_with_text_ids(spark):
+    docs = spark.createDataFrame([("b", "one two three four"), ("a", "one two three four"),
+                                  ("c", "quite another text than that"), (None, "a third text without id")],
+                                 "name string, text string")
+    kept = one_per_group(docs, id_col="name").collect()
+    assert sorted(str(r["name"]) for r in kept) == ["None", "a", "c"]
