@@ -12,7 +12,7 @@ from storefold import schemas
 from storefold.operators import analytics, quality
 from storefold.plans import ingest
 from storefold.session import fresh_folder
-from storefold.sources import bronze
+from storefold.sources import bronze, catalog_csv
 from storefold.sources.rate_payloads import fx_payload_flatten
 from storefold.streaming import ingest_streams
 
@@ -165,3 +165,24 @@ def test_a_redrive_recovers_orders_whose_currency_only_needed_cleaning(spark):
     assert left == {2: ["currency_code", "quantity"], 5: ["quantity"]}
     assert ingest.redrive_orders(spark, root, DAY, "r", "third", NOW).count() == 0
     assert len(landed(spark, root, "r")[1]) == 2
+
+
+def test_few_catalog_files_take_few_tasks(spark, monkeypatch):
+    # Made up for this test.
+    files = spark.createDataFrame(
+        [(f"supplier_catalog_{i}.csv", NOW, f"product_id,product_name\n{i},Lamp") for i in range(3)],
+        "file_name string, landed_at timestamp, content string")
+    root, parse, parts = fresh_folder(spark, "lake"), catalog_csv.parse_catalog_files, []
+
+    def counted(landings):
+        parts.append(landings.rdd.getNumPartitions())
+        return parse(landings)
+
+    monkeypatch.setattr(catalog_csv, "parse_catalog_files", counted)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        counts = ingest.catalog_ingest_run(files, ingest.read_manifest(spark, root), root, "run", "2026-11-30", NOW)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert counts.extracted == 3 and max(parts) <= 4
