@@ -30,13 +30,21 @@ def _run(start) -> None:
     query.stop()
 
 
+def _land(rows: DataFrame, folder: str) -> None:
+    """Add rows to a landing folder, in a file per partition that they are read in.
+
+    One task writes each file, and may have to read it alone.
+    """
+    rows.write.mode("append").parquet(folder)
+
+
 def order_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     landing, root, ckpt = _folders(spark)
     cut = F.lit(CUT).cast("timestamp")
     early = F.col("updated_at").isNull() | (F.col("updated_at") < cut)
     for part in (w.order_changes.where(early), w.order_changes.where(~early)):
-        part.repartition(2).write.mode("append").parquet(landing)
+        _land(part, landing)
         _run(lambda: ingest_streams.order_feed_stream(spark, landing, root, ckpt, LOAD_DAY,
                                                       w.now))
     return spark.read.schema(schemas.ORDER_CHANGES).option("recursiveFileLookup", "true") \
@@ -50,7 +58,7 @@ def rate_payload_stream(spark: SparkSession, folder: str) -> DataFrame:
     cut = F.lit(CUT).cast("timestamp")
     for part in (payloads.where(F.col("received_at") < cut),
                  payloads.where(F.col("received_at") >= cut)):
-        part.repartitionByRange(2, "received_at").write.mode("append").parquet(landing)
+        _land(part.repartitionByRange("received_at"), landing)
         _run(lambda: ingest_streams.rate_payload_stream(spark, landing, root, ckpt, LOAD_DAY,
                                                         w.now))
     return spark.read.schema(bronze.SOURCES["exchange_rates"][1]) \
