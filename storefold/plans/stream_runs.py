@@ -76,8 +76,8 @@ def sales_board_stream(spark: SparkSession, folder: str) -> DataFrame:
     old_rates = F.col("rate_date") < F.lit("2025-01-01")
     for orders, rates in ((w.order_changes.where(early), w.fx_rates.where(old_rates)),
                           (w.order_changes.where(~early), w.fx_rates.where(~old_rates))):
-        orders.coalesce(2).write.mode("append").parquet(f"{landing}/orders")
-        rates.coalesce(1).write.mode("append").parquet(f"{landing}/rates")
+        _land(orders, f"{landing}/orders")
+        _land(rates, f"{landing}/rates")
         _run(lambda: sales_board.sales_board_stream(spark, f"{landing}/orders", f"{landing}/rates", root,
                                                     ckpt, w.as_of))
     return sales_board.read_board(spark, root)
