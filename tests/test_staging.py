@@ -58,3 +58,10 @@ def test_calendar_weeks_start_on_sunday(spark):
     assert [days[d] for d in ["2023-01-01", "2026-01-01", "2026-01-04", "2027-01-01"]] == [
         1, 0, 1, 0]
     assert len(days) == 1826
+
+
+def test_orders_are_dealt_out_before_they_are_sorted(spark):
+    """A task that reads one well-compressed file must not sort all of its rows at once."""
+    changes = spark.createDataFrame([], schemas.ORDER_CHANGES)
+    plan = staging.latest_order_versions(changes, "product_id")._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange"):]
