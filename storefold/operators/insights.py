@@ -132,11 +132,37 @@ def customer_retention(fact: DataFrame, as_of: dt.date | str) -> DataFrame:
 
 
 # -- revenue cube -------------------------------------------------------------------------
+CUBE = ("month", "region", "category")
+
+
+def _first_of_customer(rows: DataFrame) -> DataFrame:
+    """Add ``first_<i>``: 1 on one row per customer and cell of the grouping with that grouping_id.
+
+    Three orders serve all eight groupings, as each order has the cells of its leading
+    columns side by side.
+    """
+    for order, depths in ((CUBE, range(4)), (("region", "category", "month"), (1, 2)),
+                          (("category", "month", "region"), (1, 2))):
+        window = Window.partitionBy("customer_id").orderBy(*order)
+        before = F.lag(F.struct(*order)).over(window)
+        rows = rows.withColumn("before", before)
+        for depth in depths:
+            kept = order[:depth]
+            number = sum(4 >> i for i, c in enumerate(CUBE) if c not in kept)
+            same = F.lit(True)
+            for c in kept:
+                same &= F.col(c).eqNullSafe(F.col("before")[c])
+            rows = rows.withColumn(f"first_{number}", F.when(F.col("before").isNotNull() & same, 0).otherwise(1))
+    return rows.drop("before", "customer_id")
+
+
 def revenue_cube(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Orders, customers and revenue by month, region and category, with all subtotals.
 
     A null month, region or category means the total over it. Orders are first added
-    up per customer, so that the eight groupings work on few rows.
+    up per customer, so that the eight groupings work on few rows. Each of these rows
+    notes in which groupings it is the first of its customer; a cell's customers are
+    the sum of these notes, so no grouping needs the customers themselves.
     """
     regions = F.array(*[F.lit(region) for _, region, _ in STORE_LOCATIONS])
     # A null index would pick some element.
@@ -150,8 +176,15 @@ def revenue_cube(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     per_customer = (per_product.join(categories, "product_id", "left")
                     .withColumn("category", F.coalesce("category", F.lit(UNCATEGORIZED)))
                     .groupBy("month", "region", "category", "customer_id").agg(*sums))
-    cells = per_customer.cube("month", "region", "category").agg(
-        F.sum("orders").alias("orders"), F.count_distinct("customer_id").alias("customers"),
-        _revenue("revenue").alias("revenue"))
+    known = _first_of_customer(per_customer.where("customer_id is not null"))
+    unknown = per_customer.where("customer_id is null").select(
+        *CUBE, "orders", "revenue", *[F.lit(0).alias(f"first_{i}") for i in range(8)])
+    # The bits of grouping_id are set for the columns that are totalled.
+    firsts = F.array(*[F.sum(f"first_{i}") for i in range(8)])
+    cells = known.unionByName(unknown).cube(*CUBE).agg(
+        F.sum("orders").alias("orders"), firsts.alias("firsts"), F.grouping_id().alias("totalled"),
+        _revenue("revenue").alias("revenue")).select(
+            *CUBE, "orders", F.element_at("firsts", (F.col("totalled") + 1).cast("int")).alias("customers"),
+            "revenue")
     # An empty fact has no grand total either.
     return cells.where("orders is not null")
