@@ -1,16 +1,16 @@
 """Find licence statements in documents and name their family.
 
 A logistic regression over words and word pairs is trained on the wording of licences,
-whole and in parts, against ordinary lines of the collection. It judges every line. A
-line is a licence statement if the model is surer of that than on nearly all ordinary
-lines held out from training. Its family is the most likely one, provided that the line
+whole and in parts, against all ordinary lines of the collection. It judges every line.
+A line is a licence statement if the model is surer of that than on nearly all ordinary
+lines. Its family is the most likely one, provided that the line
 shares enough word pairs with a text of that family; otherwise the family is unknown.
 Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, NGram, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
@@ -22,13 +22,13 @@ from storefold.llm.license_texts import NAMES, NOTICES, ORDINARY, STATEMENTS
 
 # Runs of letters, copyright signs, and (c) before a year. Version numbers do not count.
 TOKEN = r"\p{L}++|©|\(c\)(?=\s*(?:19|20)\d\d)"
-# Ordinary lines of the collection that the model is trained on and tuned with.
-TRAINING_LINES = 10_000
+# The ordinary lines of a large collection count as much as this many, all together.
+ORDINARY_WEIGHT = 10_000
 # Known wordings are few; each counts as much as this many ordinary lines.
 WORDING_WEIGHT = 10.0
-# Share of held-out ordinary lines that may pass for a licence statement.
+# Share of ordinary lines that may pass for a licence statement.
 MISTAKEN = 0.002
-# Held-out lines may include a statement in unknown words; it must not silence all others.
+# Ordinary lines may include a statement in unknown words; it must not silence all others.
 HIGHEST_LIMIT = 0.9
 # Word pairs of the shorter text that the other one must share.
 MIN_OVERLAP = 0.5
@@ -72,29 +72,33 @@ def train(spark: SparkSession, ordinary: DataFrame) -> tuple[PipelineModel, floa
     """A fitted model and the probability from which a line counts as a licence statement.
 
     Lines of ``ordinary`` with a copyright sign, or made up of word pairs of the known
-    wordings, are left out; a fifth of the rest is held out to find the limit.
+    wordings, are left out; all others train the model and set the limit.
     """
     notices = notice_table(spark)
     # The pairs of a few dozen texts.
     known = _with_words(notices).agg(F.array_distinct(F.flatten(F.collect_list("pairs")))).first()[0]
     repeated = F.size(F.filter("pairs", lambda p: p.isin(known))) >= MIN_OVERLAP * F.size("pairs")
     signed = F.arrays_overlap("words", F.array(F.lit("©"), F.lit("(c)")))
-    plain = _with_words(ordinary).where(((F.size("pairs") == 0) | ~repeated) & ~signed)
-    plain = plain.select("paragraph", (F.pmod(F.xxhash64("paragraph"), F.lit(5)) == 0).alias("held_out"))
-    own = spark.createDataFrame([(t, False) for t in ORDINARY], "paragraph string, held_out boolean")
-    wordings = _examples(notices).withColumn("held_out", F.lit(False))
-    # A few thousand short rows: two partitions spare the many rounds of training most of their tasks.
-    rows = saved(_with_words(wordings.unionByName(plain.union(own).withColumn("label", F.lit(0.0))))
-                 .select("label", "terms", "held_out",
-                         F.when(F.col("label") > 0, WORDING_WEIGHT).otherwise(1.0).alias("weight"))
-                 .repartition(2), "licence-examples")
-    # Only terms of the known wordings carry weight.
-    terms = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(rows.where("label > 0"))
-    weights = LogisticRegression(regParam=1e-4, maxIter=60, family="multinomial", weightCol="weight")
-    model = Pipeline(stages=[terms, weights]).fit(rows.where("not held_out"))
-    limit = (model.transform(rows.where("held_out"))
-             .agg(F.percentile(1 - vector_to_array("probability")[0], F.lit(1 - MISTAKEN))).first()[0])
-    return model, min(max(0.5, limit or 0.0), HIGHEST_LIMIT)
+    plain = ((F.size("pairs") == 0) | ~repeated) & ~signed
+    wordings = _with_words(_examples(notices))
+    # Only terms of the known wordings carry weight, so many lines are the same to the model.
+    terms = CountVectorizer(inputCol="terms", outputCol="features", binary=True).fit(wordings)
+    # Left out after the count: a filter before it would cut every line into words several times.
+    lines = saved(terms.transform(_with_words(ordinary).withColumn("plain", plain))
+                  .groupBy("features", "plain").agg(F.count("*").alias("n")), "ordinary-lines").where("plain")
+    total = lines.agg(F.sum("n")).first()[0] or 0
+    own = _with_words(spark.createDataFrame([(t,) for t in ORDINARY], "paragraph string"))
+    rows = (terms.transform(wordings).select("label", "features", F.lit(WORDING_WEIGHT).alias("weight"))
+            .union(terms.transform(own).select(F.lit(0.0), "features", F.lit(1.0)))
+            # The few rows above need no tasks of their own in each round of training.
+            .coalesce(1)
+            .union(lines.select(F.lit(0.0), "features", F.col("n") * min(1.0, ORDINARY_WEIGHT / max(1, total)))))
+    weights = LogisticRegression(regParam=1e-4, maxIter=60, family="multinomial", weightCol="weight").fit(rows)
+    # Rounded, so that there are few values to put in order, however many lines there are.
+    limit = (weights.transform(lines)
+             .agg(F.percentile(F.round(1 - vector_to_array("probability")[0], 4), F.lit(1 - MISTAKEN), F.col("n")))
+             .first()[0])
+    return PipelineModel([terms, weights]), min(max(0.5, limit or 0.0), HIGHEST_LIMIT)
 
 
 def paragraphs_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -103,19 +107,6 @@ def paragraphs_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             .where(F.col("paragraph").rlike(r"[^\x20\x09-\x0D]")))
 
 
-def ordinary_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """A sample for training only: one line each of about ``TRAINING_LINES`` documents.
-
-    Documents and lines are drawn by a hash of the text, so reruns take the same ones.
-    """
-    draw = F.xxhash64(text_col)
-    share = min(1.0, TRAINING_LINES / max(1, docs.count()))
-    lines = F.split(text_col, "\n")
-    line = F.element_at(lines, (F.pmod(draw, F.size(lines)) + 1).cast("int"))
-    return (docs.where(F.pmod(F.xxhash64(draw), F.lit(1 << 30)) < int(share * (1 << 30)))
-            .select(line.alias("paragraph")).where(F.col("paragraph").rlike(r"[^\x20\x09-\x0D]")))
-
-
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, line, family, probability, overlap, paragraph) for lines that state a licence.
 
@@ -124,7 +115,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Null and blank texts have no lines; repeated rows are each reported.
     """
     spark = docs.sparkSession
-    model, limit = train(spark, ordinary_lines(docs, text_col))
+    model, limit = train(spark, paragraphs_of(docs, id_col, text_col).select("paragraph"))
     scores = vector_to_array("probability")
     families = F.array(*[F.lit(f) for f in NOTICES])
     best = F.array_max(F.slice("scores", 2, len(NOTICES)))

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from storefold.llm import licenses
 from storefold.llm.licenses import find_licenses
 
 
@@ -65,3 +66,12 @@ def test_held_out_wordings(spark, documents):
     right = sum(found.get(i) == lines[i][0] for i in stated)
     assert right >= 0.9 * len(stated), {lines[i]: found.get(i) for i in stated}
     assert len(found.keys() - stated) <= 1, [lines[i] for i in found.keys() - stated if i < 1000]
+
+
+def test_every_ordinary_line_counts_in_training(spark, documents, monkeypatch):
+    """A phrase close to a licence is judged by all lines, not only by those of some documents."""
+    seen = []
+    real = licenses.train
+    monkeypatch.setattr(licenses, "train", lambda s, lines: seen.append(lines.count()) or real(s, lines))
+    licenses.find_licenses(documents([(i, f"First line {i}.\n\nSecond line.\nThird line.") for i in range(40)]))
+    assert seen == [120]
