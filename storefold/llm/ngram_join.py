@@ -16,7 +16,8 @@ The join is exact, and no pair of documents is looked at without a reason:
 
 A first search links each document to its most promising partner. The second one looks
 at all partners, but only between documents that are not connected yet, so that large
-groups of near copies never become lists of all pairs.
+groups of near copies never become lists of all pairs. Two long texts can meet in hundreds
+of upper nodes; they are paired in the lowest of these.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ NODE_MEMBERS = 1024
 STEP_PAIRS = 1 << 16
 # Upper nodes of each document in the first search.
 FIRST_NODES = 3
+# Lowest upper nodes of each document by which a pair that meets in many nodes is given in one.
+HOME_NODES = 8
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -183,10 +186,21 @@ def _whole_cells(batches):
         yield rest, np.zeros(rest.num_rows, np.int64)
 
 
+def _at_home(token: np.ndarray, homes_a: np.ndarray, homes_b: np.ndarray) -> np.ndarray:
+    """Whether pairs belong to the node ``token`` in which they met.
+
+    They do unless the lowest nodes of both members have another one in common.
+    """
+    shared = (homes_a[:, :, None] == homes_b[:, None, :]).any(axis=2)
+    home = homes_a[np.arange(len(token)), shared.argmax(axis=1)]
+    return ~shared.any(axis=1) | (home == token)
+
+
 def _search(placed: DataFrame, signatures: DataFrame, similarity: int, best_only: bool) -> DataFrame:
     """Pairs (a, b) of keys in the same cell that may link, from a dual search of signature trees.
 
     With ``best_only``, each member gives one pair at most: that with its closest partner.
+    Otherwise all partners in a node must meet, since most pairs are given in one node only.
     """
     def run(batches):
         for rows, cell in _whole_cells(batches):
@@ -194,6 +208,9 @@ def _search(placed: DataFrame, signatures: DataFrame, similarity: int, best_only
             own = rows.column("low").to_numpy() == rows.column("high").to_numpy()
             bitmap = np.frombuffer(b"".join(rows.column("bitmap").to_pylist()), np.uint64)
             tree = SignatureTree(cell, size, bitmap.reshape(len(size), -1), similarity)
+            if not best_only:
+                token = rows.column("token").to_numpy()
+                homes = rows.column("homes").combine_chunks().flatten().to_numpy().reshape(len(size), -1)
             best, partner = np.zeros(len(size)), np.full(len(size), -1)
             for a, b, most in tree.pairs():
                 new = (component[a] != component[b]) & (own[a] | (part[a] != part[b]))
@@ -205,16 +222,19 @@ def _search(placed: DataFrame, signatures: DataFrame, similarity: int, best_only
                     last = last[close[last] > best[b[last]]]
                     best[b[last]], partner[b[last]] = close[last], a[last]
                 elif len(a):
+                    home = _at_home(token[a], homes[a], homes[b])
+                    a, b = a[home], b[home]
                     yield pa.RecordBatch.from_arrays([pa.array(key[a]), pa.array(key[b])], names=["a", "b"])
             if best_only:
                 b = np.flatnonzero(partner >= 0)
                 yield pa.RecordBatch.from_arrays([pa.array(key[partner[b]]), pa.array(key[b])], names=["a", "b"])
 
     cells = ["token", "low", "high"]
-    dealt = (placed.join(signatures.select("key", "size", "bitmap"), "key")
-             .select(*cells, "part", "component", "key", "size", "bitmap")
+    known = ["size", "bitmap"] if best_only else ["size", "bitmap", "homes"]
+    dealt = (placed.join(signatures.select("key", *known), "key")
+             .select(*cells, "part", "component", "key", *known)
              .repartition(*cells).sortWithinPartitions(*cells, "size", "key"))
-    return dealt.mapInArrow(run, "a long, b long").distinct()
+    return dealt.mapInArrow(run, "a long, b long")
 
 
 def _mixed_nodes(held: DataFrame) -> DataFrame:
@@ -266,7 +286,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarit
                 good.append(100 * common >= similarity * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
+    both = (pairs.distinct().join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b"))
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
@@ -275,10 +295,13 @@ def similar_sets(prints: DataFrame, texts: DataFrame, shingle_words: int, simila
                  node_members: int) -> DataFrame:
     """(node, root): the connected sets of shingles, by key, without the roots themselves."""
     nodes = saved(_upper_nodes(prints, similarity), "upper-nodes")
+    # Always as many; the last one is repeated where there are fewer.
+    homes = F.transform(F.sequence(F.lit(1), F.lit(HOME_NODES)),
+                        lambda i: F.element_at(F.array_sort("nodes"), F.least(i, F.size("nodes"))))
     signatures = saved(
         prints.groupBy("key").agg(F.any_value("size").alias("size"), F.any_value("bitmap").alias("bitmap"),
                                   F.min("text_id").alias("text_id"))
-        .join(nodes.select("key"), "key", "left_semi"), "signatures")
+        .join(nodes.select("key", homes.alias("homes")), "key"), "signatures")
     # Copies of a text are merged before they are dealt out.
     texts = saved(texts.groupBy("text_id").agg(F.any_value("text").alias("text"))
                   .join(signatures.select("key", "text_id"), "text_id").select("key", "text"), "texts")

@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from storefold.llm.ngram_join import SignatureTree, shingle_set, similar_documents
+from storefold.llm.ngram_join import SignatureTree, _search, shingle_set, similar_documents
 
 
 def shingles(text, width=5):
@@ -80,6 +80,16 @@ def test_no_pair_in_reach_is_pruned():
                 assert (i, j) in found
 
 
+def test_a_pair_that_meets_in_many_nodes_is_given_once(spark):
+    keys = spark.createDataFrame([(1,), (2,), (3,)], "key long")
+    placed = keys.crossJoin(spark.range(100).toDF("token")).select(
+        "token", "key", F.col("key").alias("component"), *[F.lit(0).alias(c) for c in ("part", "low", "high")])
+    signatures = keys.select("key", F.lit(500).cast("long").alias("size"), F.lit(b"\xff" * 128).alias("bitmap"),
+                             F.array([F.lit(i).cast("long") for i in range(8)]).alias("homes"))
+    pairs = _search(placed, signatures, 80, best_only=False).collect()
+    assert sorted(map(tuple, pairs)) == [(1, 2), (1, 3), (2, 3)]
+
+
 def test_odd_tables(spark, documents):
     docs = documents([(None, "a b c d e f g"), (4, "A b c d e f g"), (None, None)])
     assert sorted(similar_documents(docs).collect(), key=str) == sorted(
