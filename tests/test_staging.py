@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from storefold import schemas
 from storefold.operators import marts, staging
 
@@ -65,3 +67,11 @@ def test_orders_are_dealt_out_before_they_are_sorted(spark):
     changes = spark.createDataFrame([], schemas.ORDER_CHANGES)
     plan = staging.latest_order_versions(changes, "product_id")._jdf.queryExecution().executedPlan().toString()
     assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange"):]
+
+
+def test_orders_that_compress_well_are_not_merged_into_one_task(spark):
+    changes = spark.range(2000).select(*[
+        (F.col("id") if f.name == "order_id" else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schemas.ORDER_CHANGES.fields])
+    latest = staging.latest_order_versions(changes, "order_id")
+    assert latest.select(F.spark_partition_id()).distinct().count() > 1
