@@ -113,20 +113,19 @@ def build_marts(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_of
     """Staging from raw tables, gates, then marts and the fact, then the data tests.
 
     Raises ``CriticalGatesFailed`` before writing any mart if a critical gate fails.
-    Returns (gate results, test report rows).
+    Staged tables are written once below ``root``, since marts and tests read them many times.
+    Returns (gate results, test report rows, the written marts).
     """
-    stg_orders = staging.stg_orders(raw["raw_orders"], as_of).persist()
-    try:
-        return _build_marts(spark, stg_orders, raw, root, as_of, threshold)
-    finally:
-        stg_orders.unpersist()
-
+    def staged(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{root}/staging/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/staging/{name}")
 
-def _build_marts(spark: SparkSession, stg_orders: DataFrame, raw: dict[str, DataFrame], root: str,
-                 as_of, threshold: float):
-    stg_rates = staging.stg_exchange_rates(raw["raw_exchange_rates"])
-    stg_customers = staging.stg_customers(raw["raw_customers"])
+    stg_orders = staged("stg_orders", staging.stg_orders(raw["raw_orders"], as_of))
     gates = quality.run_gates(stg_orders, as_of, threshold)
+    stg_rates = staged("stg_exchange_rates", staging.stg_exchange_rates(raw["raw_exchange_rates"]))
+    stg_customers = staged("stg_customers", staging.stg_customers(raw["raw_customers"]))
+    stg_products = staged("stg_products", staging.stg_products(raw["raw_orders"],
+                                                               raw["raw_supplier_catalog"]))
     enriched = marts.orders_enriched(stg_orders, stg_rates)
     built = {
         "dim_date": marts.dim_date(spark),
@@ -144,9 +143,7 @@ def _build_marts(spark: SparkSession, stg_orders: DataFrame, raw: dict[str, Data
     incremental.write_fact(marts.fact_orders(enriched), fact_path)
     written["fact_orders"] = incremental.read_fact(spark, fact_path)
     models = {**written, "stg_orders": stg_orders, "stg_customers": stg_customers,
-              "stg_exchange_rates": stg_rates,
-              "stg_products": staging.stg_products(raw["raw_orders"],
-                                                   raw["raw_supplier_catalog"])}
+              "stg_exchange_rates": stg_rates, "stg_products": stg_products}
     report = datatests.test_suite(models).collect()
     return gates, report, written
 

@@ -38,6 +38,13 @@ def test_a_passed_build_reports_its_orphans(spark):
         "relationships_fact_orders_customer_id", "assert_no_orphan_orders"}
 
 
+def test_staged_tables_are_stored_for_marts_and_tests(spark):
+    root = fresh_folder(spark, "build")
+    build.build_marts(spark, raw_tables(spark), root, PLACED.date())
+    for name, rows in {"stg_orders": 1, "stg_products": 1, "stg_customers": 0, "stg_exchange_rates": 0}.items():
+        assert spark.read.parquet(f"{root}/staging/{name}").count() == rows
+
+
 def test_orphans_of_a_repeated_customer_are_all_found(spark):
     rows = spark.createDataFrame([(i, c) for i, c in enumerate([1, 1, 2, None])], "order_id long, customer_id long")
     known = spark.createDataFrame([(2,), (None,)], "customer_id long")
