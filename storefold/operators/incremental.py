@@ -71,10 +71,14 @@ def affected_orders(all_changes: DataFrame, new_changes: DataFrame, old_rates: D
 
 
 def recompute_fact_rows(all_changes: DataFrame, new_rates: DataFrame, ids: DataFrame,
-                        as_of: dt.date | str) -> DataFrame:
-    """Full-rebuild fact rows, but only for the given order ids; ``new_rates`` are staged."""
+                        as_of: dt.date | str, latest_only: bool = False) -> DataFrame:
+    """Full-rebuild fact rows, but only for the given order ids; ``new_rates`` are staged.
+
+    With ``latest_only``, the changes hold just the latest version of each order.
+    """
     subset = all_changes.join(ids, FACT_KEY, "left_semi")
-    return marts.fact_orders(marts.orders_enriched(staging.stg_orders(subset, as_of), new_rates))
+    orders = (staging.current_orders if latest_only else staging.stg_orders)(subset, as_of)
+    return marts.fact_orders(marts.orders_enriched(orders, new_rates))
 
 
 def cdc_merge(existing: DataFrame, all_changes: DataFrame, new_changes: DataFrame,
@@ -117,24 +121,29 @@ def _remove_partition(spark: SparkSession, table_path: str, day: dt.date) -> Non
 
 def stage_merge(spark: SparkSession, table_path: str, work: str,
                 all_changes: DataFrame, new_changes: DataFrame, old_rates: DataFrame,
-                new_rates: DataFrame, old_as_of, new_as_of) -> None:
+                new_rates: DataFrame, old_as_of, new_as_of,
+                replaced_days: DataFrame | None = None) -> None:
     """Write to ``work`` what the days with affected orders will hold after a merge.
 
-    The fact table itself is only read. Rates come staged.
+    The fact table itself is only read. Rates come staged. ``replaced_days`` can be given if
+    ``all_changes`` hold just the latest version of each order: the days of the versions that
+    ``new_changes`` replace. The table is then not searched for them.
     """
+    latest_only = replaced_days is not None
     existing = read_fact(spark, table_path)
-    ids = _rewritten(affected_orders(all_changes, new_changes, old_rates, new_rates, old_as_of,
+    ids = rewritten(affected_orders(all_changes, new_changes, old_rates, new_rates, old_as_of,
                                      new_as_of), f"{work}/ids")
-    fresh = _rewritten(recompute_fact_rows(all_changes, new_rates, ids, new_as_of), f"{work}/fresh")
-    old_days = existing.join(ids, FACT_KEY, "left_semi").select(DAY)
-    days = _rewritten(old_days.unionByName(fresh.select(DAY)).distinct(), f"{work}/days")
+    fresh = rewritten(recompute_fact_rows(all_changes, new_rates, ids, new_as_of, latest_only),
+                       f"{work}/fresh")
+    old_days = replaced_days if latest_only else existing.join(ids, FACT_KEY, "left_semi").select(DAY)
+    days = rewritten(old_days.unionByName(fresh.select(DAY)).distinct(), f"{work}/days")
     # Bounded by the calendar, not by the orders.
     day_list = [r[DAY] for r in days.collect()]
     in_days = existing.where(F.col(DAY).isin(day_list)) if day_list else existing.limit(0)
-    _rewritten(in_days.join(ids, FACT_KEY, "left_anti").unionByName(fresh), f"{work}/content")
+    rewritten(in_days.join(ids, FACT_KEY, "left_anti").unionByName(fresh), f"{work}/content")
 
 
-def _rewritten(df: DataFrame, path: str) -> DataFrame:
+def rewritten(df: DataFrame, path: str) -> DataFrame:
     """Write a table anew and read it back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -55,25 +55,28 @@ def replay_fact(spark: SparkSession, root: str, changes: DataFrame, rates: DataF
     batches, ends = run_batches(changes, rates, runs, period, as_date(as_of))
     done = {(r["batch"], r["step"]) for r in read_or_empty(spark, progress, PROGRESS).collect()}
 
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(batches), "pipeline_run_id").select(*rows.columns, "batch")
+
     def note(batch: int, step: str) -> None:
         spark.range(1, numPartitions=1).select(F.lit(batch).alias("batch"), F.lit(step).alias("step")) \
             .write.mode("append").parquet(progress)
 
     if (-1, MERGED) not in done:
-        # Partitioned by batch, so that each merge reads only what has been received by then.
-        for name, rows in (("changes", changes), ("rates", rates)):
-            (rows.join(F.broadcast(batches), "pipeline_run_id").select(*rows.columns, "batch")
-             .repartition("batch", F.rand(0)).write.mode("overwrite").partitionBy("batch")
-             .parquet(f"{root}/received/{name}"))
+        # Sorted, so that each merge reads only the pages with its batch and days.
+        staging.order_versions(numbered(changes)).sortWithinPartitions("batch", "day") \
+            .write.mode("overwrite").parquet(f"{root}/received/changes")
+        numbered(rates).write.mode("overwrite").parquet(f"{root}/received/rates")
         incremental.write_fact(spark.createDataFrame([], schemas.FACT_ORDERS), table)
         staging.stg_exchange_rates(rates.limit(0)).write.mode("overwrite").parquet(
             f"{root}/staging/rates-0")
         note(-1, MERGED)
-    received, priced = (spark.read.schema(f"{_ddl(rows)}, batch int").parquet(f"{root}/received/{name}")
-                        for name, rows in (("changes", changes), ("rates", rates)))
-
-    def until(rows: DataFrame, batch: int) -> DataFrame:
-        return rows.where(F.col("batch") <= batch).drop("batch")
+    versions = spark.read.schema(f"{_ddl(changes)}, batch int, day date, until int, day_before date") \
+        .parquet(f"{root}/received/changes")
+    priced = spark.read.schema(f"{_ddl(rates)}, batch int").parquet(f"{root}/received/rates")
+    # Bounded by the calendar: the days for which each batch brings rates.
+    rate_days = {r["batch"]: r["days"] for r in priced.groupBy("batch").agg(
+        F.collect_set(staging.iso_day("rate_date")).alias("days")).collect()}
 
     def rates_of(batch: int) -> DataFrame:
         return spark.read.schema(STAGED_RATES).parquet(f"{root}/staging/rates-{batch + 1}")
@@ -83,12 +86,19 @@ def replay_fact(spark: SparkSession, root: str, changes: DataFrame, rates: DataF
             continue
         work = f"{root}/staging/batch-{batch}"
         if (batch, STAGED) not in done:
-            staging.stg_exchange_rates(until(priced, batch)).write.mode("overwrite").parquet(
-                f"{root}/staging/rates-{batch + 1}")
+            staging.stg_exchange_rates(priced.where(F.col("batch") <= batch).drop("batch")) \
+                .write.mode("overwrite").parquet(f"{root}/staging/rates-{batch + 1}")
+            last_end = ends[batch - 1] if batch else end
+            # What is new, and older versions that still hold on days with new rates or newly due.
+            day, arrived = F.col("day"), F.col("batch")
+            holds = (arrived < batch) & (F.col("until").isNull() | (F.col("until") > batch))
+            touched = day.isin(rate_days.get(batch, [])) | ((day > F.lit(last_end)) & (day <= F.lit(end)))
+            current = incremental.rewritten(
+                versions.where((arrived == batch) | (holds & touched)), f"{work}/versions")
+            new = current.where(arrived == batch)
             incremental.stage_merge(
-                spark, table, work, until(received, batch),
-                received.where(F.col("batch") == batch).drop("batch"),
-                rates_of(batch - 1), rates_of(batch), ends[batch - 1] if batch else end, end)
+                spark, table, work, current, new, rates_of(batch - 1), rates_of(batch), last_end, end,
+                new.select(F.col("day_before").alias(incremental.DAY)).dropna())
             note(batch, STAGED)
         incremental.swap_in(spark, table, work)
         note(batch, MERGED)

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from storefold import schemas
 from storefold.operators import incremental, marts, staging
@@ -68,3 +69,19 @@ def test_runs_without_a_log_form_one_batch(spark, inputs):
     changes, rates, runs = inputs
     fact = replay.replay_fact(spark, fresh_folder(spark, "replay"), changes, rates, runs.limit(0), AS_OF, "week")
     assert sorted(fact.collect()) == rebuilt(changes, rates)
+
+
+def test_a_batch_reads_only_orders_that_it_can_change(spark, inputs):
+    root = fresh_folder(spark, "replay")
+    replay.replay_fact(spark, root, *inputs, AS_OF)
+    read = [{(r.order_id, r.quantity) for r in spark.read.parquet(f"{root}/staging/batch-{b}/versions").collect()}
+            for b in range(3)]
+    # February: two new versions, and order 4 falls due. March: the new rate of 5 January.
+    assert read == [{(1, 1), (2, 1), (3, 1), (4, 1)}, {(1, 9), (2, 1)}, {(1, 9), (2, 1), (3, 1), (4, 1), (5, 2)}]
+
+
+def test_an_old_version_that_arrives_late_changes_nothing(spark, inputs):
+    changes, rates, runs = inputs
+    late = changes.where("order_id = 1 and quantity = 1").withColumn("pipeline_run_id", F.lit("mar"))
+    fact = replay.replay_fact(spark, fresh_folder(spark, "replay"), changes.unionByName(late), rates, runs, AS_OF)
+    assert sorted(fact.collect()) == rebuilt(changes, rates)
