@@ -75,3 +75,12 @@ def test_orders_that_compress_well_are_not_merged_into_one_task(spark):
         for f in schemas.ORDER_CHANGES.fields])
     latest = staging.latest_order_versions(changes, "order_id")
     assert latest.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_products_that_compress_well_are_not_merged_into_one_task(spark):
+    values = {"order_id": F.col("id"), "product_id": F.col("id") % 500, "quantity": F.col("id")}
+    changes = spark.range(2000).select(*[
+        values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.ORDER_CHANGES.fields])
+    latest = staging.latest_order_versions(changes, "product_id")
+    assert latest.select(F.spark_partition_id()).distinct().count() > 1
+    assert sorted(r.quantity for r in latest.collect()) == list(range(1500, 2000))
